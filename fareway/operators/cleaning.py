@@ -13,8 +13,9 @@ Two rules depend on the whole table:
 * the payment rule applies only when some trip that survived the zone rule has
   a payment type.
 
-Both are one-row aggregates used as scalar subqueries, so the plan stays lazy,
-no cross join is needed, and Spark can reuse the deduplication shuffle.
+Both come from one aggregate over the deduplicated rows (`table_conditions`),
+used as a single scalar subquery, so the plan stays lazy and needs no cross
+join.
 """
 
 from __future__ import annotations
@@ -84,83 +85,110 @@ def dedupe_by_key(df: DataFrame, key: str = "trip_id", order: Sequence[str] = DE
     )
 
 
-def has_both_times(df: DataFrame) -> Column:
-    """Scalar subquery: does any row carry both times?  False on empty input."""
-    return df.select(
-        F.coalesce(
-            F.bool_or(F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull()),
-            F.lit(False),
-        )
-    ).scalar()
+def _derived(t: Column, present: set[str], rules: CleaningRules) -> dict[str, Column]:
+    """Repaired and derived values of a deduplicated row, as expressions of its
+    stored columns and of `t`, whether the time rules apply to the table."""
+    pickup, dropoff = R.ordered_times(F.col("pickup_ts"), F.col("dropoff_ts"))
+    pickup = F.when(t, pickup).otherwise(F.col("pickup_ts"))
+    dropoff = F.when(t, dropoff).otherwise(F.col("dropoff_ts"))
+    minutes = F.when(t, R.duration_minutes(pickup, dropoff)).otherwise(F.lit(rules.default_minutes))
+    fare = F.abs(F.col("fare_amount"))
+    charges = {c: R.repaired_charge(F.col(c)) for c in rules.repaired_charges if c in present}
+    # An absent part counts as 0; the congestion surcharge is summed signed.
+    parts = [charges.get(c, F.col(c)) for c in rules.total_parts if c in present]
+    out = {
+        "passenger_count": R.repair_passengers(F.col("passenger_count")),
+        "pickup_ts": pickup,
+        "dropoff_ts": dropoff,
+        "trip_duration_minutes": minutes,
+        "fare_amount": fare,
+        **charges,
+        "total_amount": R.recomputed_total(fare, parts),
+        "avg_speed_mph": F.when(t, R.speed_mph(F.col("trip_distance"), minutes)).otherwise(
+            F.lit(rules.default_mph)
+        ),
+    }
+    if "congestion_surcharge" in present:
+        out["congestion_surcharge"] = R.repaired_charge(F.col("congestion_surcharge"))
+    return out
 
 
-def _any_true(df: DataFrame, predicate: Column) -> Column:
-    return df.select(F.coalesce(F.bool_or(predicate), F.lit(False))).scalar()
+def _row_flags(t: Column, v: dict[str, Column], rules: CleaningRules) -> dict[str, Column]:
+    """Outcome of every row-level rule, given the derived values `v`."""
+    dur = v["trip_duration_minutes"]
+    return {
+        "_ok_duration": ~t | R.holds(dur > 0),
+        "_ok_distance": R.holds(F.col("trip_distance") > 0),
+        "_ok_fare": R.holds(v["fare_amount"] > 0),
+        "_ok_speed": ~t | R.holds(v["avg_speed_mph"] <= F.lit(rules.max_speed_mph)),
+        "_ok_max_duration": ~t | R.holds(dur <= F.lit(rules.max_duration_minutes)),
+        "_ok_zones": R.holds(
+            R.zone_valid(F.col("PULocationID"), rules.zone_lo, rules.zone_hi)
+            & R.zone_valid(F.col("DOLocationID"), rules.zone_lo, rules.zone_hi)
+        ),
+    }
+
+
+def table_conditions(deduped: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """One row: `time_rules` and `payment_rule`, the two whole-table conditions.
+
+    `time_rules`: some deduplicated row has both times.  `payment_rule`: some
+    row passing every earlier rule has a payment type.  The second depends on
+    the first, so it is aggregated for both outcomes in the same pass and the
+    matching one is kept: the deduplicated rows are read once.
+    """
+    present = set(deduped.columns)
+    pay = F.col("payment_type").isNotNull() if "payment_type" in present else F.lit(False)
+
+    def passes(t: Column) -> Column:
+        flags = _row_flags(t, _derived(t, present, rules), rules)
+        out = pay
+        for f in flags.values():
+            out = out & f
+        return out
+
+    agg = deduped.agg(
+        F.coalesce(F.bool_or(F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull()), F.lit(False)).alias(
+            "time_rules"
+        ),
+        F.coalesce(F.bool_or(passes(F.lit(True))), F.lit(False)).alias("_pay_t"),
+        F.coalesce(F.bool_or(passes(F.lit(False))), F.lit(False)).alias("_pay_f"),
+    )
+    return agg.select(
+        "time_rules", F.when(F.col("time_rules"), F.col("_pay_t")).otherwise(F.col("_pay_f")).alias("payment_rule")
+    )
 
 
-def evaluate_rules(deduped: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def evaluate_rules(
+    deduped: DataFrame, rules: CleaningRules = DEFAULT_RULES, conditions: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Apply every repair and derive every metric; add one flag per rule.
 
     No row is removed.  `_ok_*` columns tell whether the row passes each rule,
-    `_time_rules` whether the time rules apply to the table.
+    `_time_rules` whether the time rules apply to the table.  `conditions`
+    (time rules, payment rule) defaults to a scalar subquery over `deduped`,
+    evaluated once per query.
     """
-    time_rules = has_both_times(deduped)
-    df = deduped.withColumn("_time_rules", time_rules)
+    if conditions is None:
+        cond = table_conditions(deduped, rules).select(F.struct("time_rules", "payment_rule")).scalar()
+        conditions = (cond.getField("time_rules"), cond.getField("payment_rule"))
+    time_rules, payment_rule = conditions
+    base = deduped.withColumns({"_time_rules": time_rules, "_payment_rule": payment_rule})
     t = F.col("_time_rules")
-
-    pickup, dropoff = R.ordered_times(F.col("pickup_ts"), F.col("dropoff_ts"))
-    df = df.withColumns(
-        {
-            "passenger_count": R.repair_passengers(F.col("passenger_count")),
-            "pickup_ts": F.when(t, pickup).otherwise(F.col("pickup_ts")),
-            "dropoff_ts": F.when(t, dropoff).otherwise(F.col("dropoff_ts")),
-            "fare_amount": F.abs(F.col("fare_amount")),
-        }
-    )
-    present = set(df.columns)
-    charges = {c: R.repaired_charge(F.col(c)) for c in rules.repaired_charges if c in present}
-    df = df.withColumns(
-        {
-            "trip_duration_minutes": F.when(
-                t, R.duration_minutes(F.col("pickup_ts"), F.col("dropoff_ts"))
-            ).otherwise(F.lit(rules.default_minutes)),
-            **charges,
-        }
-    )
-    # An absent part counts as 0; the congestion surcharge is summed signed.
-    parts = [F.col(c) for c in rules.total_parts if c in present]
-    df = df.withColumns(
-        {
-            "total_amount": R.recomputed_total(F.col("fare_amount"), parts),
-            "avg_speed_mph": F.when(
-                t, R.speed_mph(F.col("trip_distance"), F.col("trip_duration_minutes"))
-            ).otherwise(F.lit(rules.default_mph)),
-        }
-    )
-    if "congestion_surcharge" in present:
-        df = df.withColumn("congestion_surcharge", R.repaired_charge(F.col("congestion_surcharge")))
-
-    dur = F.col("trip_duration_minutes")
-    df = df.withColumns(
-        {
-            "_ok_duration": ~t | R.holds(dur > 0),
-            "_ok_distance": R.holds(F.col("trip_distance") > 0),
-            "_ok_fare": R.holds(F.col("fare_amount") > 0),
-            "_ok_speed": ~t | R.holds(F.col("avg_speed_mph") <= F.lit(rules.max_speed_mph)),
-            "_ok_max_duration": ~t | R.holds(dur <= F.lit(rules.max_duration_minutes)),
-            "_ok_zones": R.holds(
-                R.zone_valid(F.col("PULocationID"), rules.zone_lo, rules.zone_hi)
-                & R.zone_valid(F.col("DOLocationID"), rules.zone_lo, rules.zone_hi)
-            ),
-        }
-    )
+    present = set(deduped.columns)
+    v = _derived(t, present, rules)
+    flags = _row_flags(t, v, rules)
     if "payment_type" in present:
-        before_payment = _all(_RULE_FLAGS[:-1])
-        applies = _any_true(df, before_payment & F.col("payment_type").isNotNull())
-        df = df.withColumn("_ok_payment", ~applies | F.col("payment_type").isNotNull())
+        flags["_ok_payment"] = ~F.col("_payment_rule") | F.col("payment_type").isNotNull()
     else:
-        df = df.withColumn("_ok_payment", F.lit(True))
-    return df
+        flags["_ok_payment"] = F.lit(True)
+    return base.withColumns({**v, **flags})
+
+
+def fixed_conditions(deduped: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> tuple[Column, Column]:
+    """The whole-table conditions computed now, as literals for the main plan."""
+    row = table_conditions(deduped, rules).first()
+    return F.lit(bool(row["time_rules"])), F.lit(bool(row["payment_rule"]))
 
 
 def _all(flags: Sequence[str]) -> Column:
