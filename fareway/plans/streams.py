@@ -119,10 +119,26 @@ def decode_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode_preview(read_topic(spark, topic_dir))
 
 
-def _load(spark: SparkSession, data_dir: str, run: str, topic_dir: str, trigger: str, stop_after: int | None = None, checkpoint: str | None = None):
+# Topic segments the relational loader reads per micro-batch.  Its merge costs a
+# few fixed jobs per batch, so it takes larger batches than the raw stream; the
+# batch keys it broadcasts stay bounded by this cap.
+LOADER_SEGMENTS_PER_BATCH = 50
+
+
+def _load(
+    spark: SparkSession,
+    data_dir: str,
+    run: str,
+    topic_dir: str,
+    trigger: str,
+    stop_after: int | None = None,
+    checkpoint: str | None = None,
+    segments_per_batch: int = LOADER_SEGMENTS_PER_BATCH,
+):
     table, aside = f"{run}/sql_trips", f"{run}/set_aside"
     sql_loader.ensure_table(spark, table, read_table(spark, data_dir, "sql_trips"))
-    q = sql_loader.start_sql_load(stream_topic(spark, topic_dir), table, aside, checkpoint or f"{run}/checkpoint", trigger)
+    source = stream_topic(spark, topic_dir, segments_per_batch)
+    q = sql_loader.start_sql_load(source, table, aside, checkpoint or f"{run}/checkpoint", trigger)
     if stop_after is None:
         q.awaitTermination()
     else:
@@ -142,7 +158,7 @@ def resume_sql_load(spark: SparkSession, data_dir: str, stop_after: int = 2) ->
     """Stop the loader, restart it from its checkpoint, then replay the whole topic."""
     run = fresh_dir(spark, "sql-resume")
     topic_dir = _stage_topic(spark, data_dir, run)
-    _load(spark, data_dir, run, topic_dir, "0 seconds", stop_after=stop_after)
+    _load(spark, data_dir, run, topic_dir, "0 seconds", stop_after=stop_after, segments_per_batch=1)
     _load(spark, data_dir, run, topic_dir, AVAILABLE_NOW)
     table = _load(spark, data_dir, run, topic_dir, AVAILABLE_NOW, checkpoint=f"{run}/replay-checkpoint")
     return scan_parquet(spark, table).select(*SQL_COLUMNS)
@@ -163,7 +179,9 @@ def fan_out_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         preview = ingest.start_preview(stream_topic(spark, topic_dir), 3, AVAILABLE_NOW, f"{run}/ckpt-preview")
         raw = ingest.start_ingest(stream_topic(spark, topic_dir), f"{run}/raw", f"{run}/ckpt-raw", AVAILABLE_NOW)
-        sql = sql_loader.start_sql_load(stream_topic(spark, topic_dir), table, aside, f"{run}/ckpt-sql", AVAILABLE_NOW)
+        sql = sql_loader.start_sql_load(
+            stream_topic(spark, topic_dir, LOADER_SEGMENTS_PER_BATCH), table, aside, f"{run}/ckpt-sql", AVAILABLE_NOW
+        )
         for q in (preview, raw, sql):
             q.awaitTermination()
         audit.wait_for(preview)

@@ -122,3 +122,21 @@ def test_sql_load_matches_rule_and_survives_replay(spark, odd):
     resumed = streams.resume_sql_load(spark, odd, stop_after=1)
     assert _key_rows(resumed) == expected
     assert resumed.groupBy("trip_id").count().filter("count > 1").count() == 0
+
+
+def test_end_to_end_equals_batch_chain(spark, odd):
+    from fareway.operators import cleaning
+    from fareway.operators.messages import to_raw_rows
+    from fareway.plans import source
+
+    open_cols = ["kafka_timestamp", "kafka_offset", "ingestion_time", "processed_at"]
+    streamed = streams.end_to_end_trips(spark, odd)
+    published = source.publish_trips(spark, odd).select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(0).alias("partition"),
+        F.col("trip_id").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+    )
+    batch = cleaning.clean_trips(cleaning.gate(to_raw_rows(published)))
+    assert _key_rows(streamed, open_cols) == _key_rows(batch, open_cols)
