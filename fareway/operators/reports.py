@@ -110,6 +110,11 @@ def lookup(df: DataFrame, key_value: int | None, key: str = "trip_id") -> DataFr
     return df.filter(F.col(key) == F.lit(key_value).cast("bigint"))
 
 
+def preview(df: DataFrame, cols: Sequence[str] | None = None, n: int = 5) -> DataFrame:
+    """A few rows of all or chosen columns, in no set order; reads only what it needs."""
+    return (df.select(*cols) if cols else df).limit(n)
+
+
 def first_by_key(df: DataFrame, n: int = 20, key: str = "trip_id") -> DataFrame:
     """The n lowest keys; planned as a top-k, not a full sort."""
     return df.orderBy(F.col(key).asc()).limit(n)

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.operators.keying import file_offsets
+from fareway.operators.keying import MAX_BROADCAST_FILES, file_offsets
 from fareway.operators.publishing import encode_messages
 from fareway.schema import POSITION_SCHEMA
 from fareway.sources.tables import read_position
@@ -71,7 +71,9 @@ def _numbered_range(spark: SparkSession, offsets, lo: int, hi: int) -> DataFrame
     located = scan.select(
         *cols, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    numbered = located.join(F.broadcast(bases), "_file").select(
+    if len(files) <= MAX_BROADCAST_FILES:
+        bases = F.broadcast(bases)
+    numbered = located.join(bases, "_file").select(
         (F.col("_base") + F.col("_row") + F.lit(1)).cast("bigint").alias("trip_id"), *cols
     )
     return numbered.filter((F.col("trip_id") > F.lit(lo)) & (F.col("trip_id") <= F.lit(hi)))
