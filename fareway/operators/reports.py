@@ -196,59 +196,38 @@ def timestamp_null_check(raw: DataFrame) -> DataFrame:
 def validation_checks(raw: DataFrame, cleaned: DataFrame, known_trip: int = 430) -> DataFrame:
     """The manual checks on the raw and cleaned tables, one row per check.
 
-    Id lineage is an anti join on trip_id; both sides are shuffled on the key
-    only once, and the cleaned side already arrives partitioned by it.
+    Both tables are first reduced to one row per trip_id (row count, plus the
+    cleaned rows missing a required value).  The two per-id tables are
+    partitioned alike, so the full outer join on trip_id adds no shuffle, and
+    one final aggregate yields every check: counts, highest ids, duplicate ids,
+    cleaned ids absent from the raw table, missing values and the known trip.
     """
     required = ["trip_id", "pickup_ts", "dropoff_ts", "trip_distance", "fare_amount", "total_amount"]
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()
-
-    def dup_count(df: DataFrame) -> Column:
-        return (
-            duplicate_keys(df.filter(F.col("trip_id").isNotNull()).select("trip_id"))
-            .select(F.count(F.lit(1)))
-            .scalar()
-        )
-
-    orphans = (
-        cleaned.select("trip_id")
-        .distinct()
-        .join(raw.select("trip_id").filter(F.col("trip_id").isNotNull()).distinct(), "trip_id", "left_anti")
-        .select(F.count(F.lit(1)))
-        .scalar()
-    )
-    raw_part = raw.agg(F.count(F.lit(1)).alias("raw_rows"), F.max("trip_id").alias("raw_max_trip_id"))
-    cleaned_part = cleaned.agg(
-        F.count(F.lit(1)).alias("cleaned_rows"),
-        F.max("trip_id").alias("cleaned_max_trip_id"),
-        F.count_if(missing).cast("bigint").alias("cleaned_missing_required"),
-        F.count_if(F.col("trip_id") == F.lit(known_trip)).cast("bigint").alias(f"trip_{known_trip}_rows"),
-    )
-    # Both halves are one-row aggregates; the checks are stacked with a union.
-    raw_rows = raw_part.withColumn("raw_duplicate_ids", dup_count(raw)).select(
-        _rows(
-            [("check", "string"), ("value", "bigint")],
-            [
-                [F.lit("raw_rows"), F.col("raw_rows")],
-                [F.lit("raw_max_trip_id"), F.col("raw_max_trip_id")],
-                [F.lit("raw_duplicate_ids"), F.col("raw_duplicate_ids")],
-            ],
-        )
+    raw_ids = raw.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_raw_n"))
+    clean_ids = cleaned.groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("_clean_n"), F.count_if(missing).cast("bigint").alias("_missing")
     )
-    cleaned_rows = cleaned_part.withColumns(
-        {"cleaned_duplicate_ids": dup_count(cleaned), "cleaned_ids_not_in_raw": orphans}
-    ).select(
+    both = raw_ids.join(clean_ids, "trip_id", "full_outer")
+    key = F.col("trip_id")
+    in_raw, in_clean = F.col("_raw_n").isNotNull(), F.col("_clean_n").isNotNull()
+    checks = [
+        ("raw_rows", F.coalesce(F.sum("_raw_n"), F.lit(0))),
+        ("raw_max_trip_id", F.max(F.when(in_raw, key))),
+        ("raw_duplicate_ids", F.count_if(key.isNotNull() & (F.col("_raw_n") > 1))),
+        ("cleaned_rows", F.coalesce(F.sum("_clean_n"), F.lit(0))),
+        ("cleaned_max_trip_id", F.max(F.when(in_clean, key))),
+        ("cleaned_duplicate_ids", F.count_if(key.isNotNull() & (F.col("_clean_n") > 1))),
+        ("cleaned_ids_not_in_raw", F.count_if(key.isNotNull() & in_clean & ~in_raw)),
+        ("cleaned_missing_required", F.coalesce(F.sum("_missing"), F.lit(0))),
+        (f"trip_{known_trip}_rows", F.coalesce(F.sum(F.when(key == F.lit(known_trip), F.col("_clean_n"))), F.lit(0))),
+    ]
+    agg = both.agg(*[c.cast("bigint").alias(f"c{i}") for i, (_, c) in enumerate(checks)])
+    return agg.select(
         _rows(
             [("check", "string"), ("value", "bigint")],
-            [
-                [F.lit("cleaned_rows"), F.col("cleaned_rows")],
-                [F.lit("cleaned_max_trip_id"), F.col("cleaned_max_trip_id")],
-                [F.lit("cleaned_duplicate_ids"), F.col("cleaned_duplicate_ids")],
-                [F.lit("cleaned_ids_not_in_raw"), F.col("cleaned_ids_not_in_raw")],
-                [F.lit("cleaned_missing_required"), F.col("cleaned_missing_required")],
-                [F.lit(f"trip_{known_trip}_rows"), F.col(f"trip_{known_trip}_rows")],
-            ],
+            [[F.lit(name), F.col(f"c{i}")] for i, (name, _) in enumerate(checks)],
         )
     )
-    return raw_rows.unionByName(cleaned_rows)
