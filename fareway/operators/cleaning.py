@@ -240,8 +240,12 @@ def _stage_rows(rows: list[tuple[int, str, Column]]) -> Column:
     )
 
 
-def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Rows left after each cleaning stage (step, stage, rows), in rule order."""
+def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, with_quality: bool = False) -> DataFrame:
+    """Rows left after each cleaning stage (step, stage, rows), in rule order.
+
+    `with_quality` adds step 11, the cleaned rows flagged high quality, from the
+    same aggregate pass.
+    """
     raw = drop_wire_columns(raw)
     head = raw.agg(
         F.count(F.lit(1)).alias("input"), F.count("trip_id").alias("key_not_null")
@@ -249,15 +253,15 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
         _stage_rows([(1, "input", F.col("input")), (2, "key_not_null", F.col("key_not_null"))])
     )
     ev = evaluate_rules(dedupe_by_key(raw), rules)
-    cumulative = []
-    for i, flag in enumerate(_RULE_FLAGS):
-        cumulative.append(_count_if(_all(_RULE_FLAGS[: i + 1])).alias(f"s{i}"))
-    tail = ev.agg(F.count(F.lit(1)).alias("dedup"), *cumulative).select(
-        _stage_rows(
-            [(3, "deduplicated", F.col("dedup"))]
-            + [(FUNNEL_STAGES[3 + i][0], FUNNEL_STAGES[3 + i][1], F.col(f"s{i}")) for i in range(len(_RULE_FLAGS))]
-        )
-    )
+    cumulative = [_count_if(_all(_RULE_FLAGS[: i + 1])).alias(f"s{i}") for i in range(len(_RULE_FLAGS))]
+    stages = [(3, "deduplicated", F.col("dedup"))] + [
+        (FUNNEL_STAGES[3 + i][0], FUNNEL_STAGES[3 + i][1], F.col(f"s{i}")) for i in range(len(_RULE_FLAGS))
+    ]
+    if with_quality:
+        quality = R.high_quality(F.col("trip_distance"), F.col("fare_amount"), rules)
+        cumulative.append(_count_if(passes_all_rules() & quality).alias("hq"))
+        stages.append((11, "high_quality", F.col("hq")))
+    tail = ev.agg(F.count(F.lit(1)).alias("dedup"), *cumulative).select(_stage_rows(stages))
     return head.unionByName(tail)
 
 

@@ -197,12 +197,21 @@ def fan_out_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.unionByName(spark.createDataFrame([("preview", previewed)], "sink string, rows bigint"))
 
 
-def end_to_end_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+# Segments per micro-batch when a whole month is replayed through the chain.
+# The raw stream's 1000-message cap throttles a live feed; a replay of a
+# finished file gains nothing from it, and the landed rows are the same.
+REPLAY_SEGMENTS_PER_BATCH = 10
+
+
+def end_to_end_trips(
+    spark: SparkSession, data_dir: str, segments_per_batch: int = REPLAY_SEGMENTS_PER_BATCH
+) -> DataFrame:
     """Publish the source file, stream it through the gate, clean; the cleaned table."""
     run = fresh_dir(spark, "end-to-end")
     topic_dir, raw, cleaned = f"{run}/topic", f"{run}/raw", f"{run}/cleaned"
     publish(spark, table_path(data_dir, "trip_source"), topic_dir, f"{run}/position")
-    q = ingest.start_ingest(stream_topic(spark, topic_dir), raw, f"{run}/checkpoint", AVAILABLE_NOW)
+    source = stream_topic(spark, topic_dir, segments_per_batch)
+    q = ingest.start_ingest(source, raw, f"{run}/checkpoint", AVAILABLE_NOW)
     q.awaitTermination()
     report = run_cleaning(spark, raw, cleaned)
     if not report.written:
