@@ -38,7 +38,7 @@ class PublishResult:
     rows: int
 
 
-def _offsets(spark: SparkSession, source_path: str) -> list[tuple[str, int, int]]:
+def file_table(spark: SparkSession, source_path: str) -> list[tuple[str, int, int]]:
     """(file, base, rows) per source file, in path order.  One row per file."""
     scan = spark.read.parquet(source_path)
     rows = file_offsets(scan).orderBy("_file").collect()
@@ -62,7 +62,7 @@ def latest_position(spark: SparkSession, position_path: str) -> DataFrame:
     return read_position(spark, position_path).orderBy(F.col("last_trip_id").desc(), F.col("last_updated").desc()).limit(1)
 
 
-def _numbered_range(spark: SparkSession, offsets, lo: int, hi: int) -> DataFrame:
+def numbered_range(spark: SparkSession, offsets, lo: int, hi: int) -> DataFrame:
     """Source rows numbered lo+1..hi, reading only the files that hold them."""
     files = [(f, b, n) for f, b, n in offsets if b < hi and b + n > lo]
     scan = spark.read.parquet(*[f for f, _, _ in files])
@@ -95,14 +95,14 @@ def publish(
 
     `max_commits` stops the run early, as an interrupted publisher would.
     """
-    offsets = _offsets(spark, source_path)
+    offsets = file_table(spark, source_path)
     total = sum(n for _, _, n in offsets)
     start = current_position(spark, position_path)
     step = batch_size * batches_per_commit
     lo, commits, first = start, 0, None
     while lo < total and (max_commits is None or commits < max_commits):
         hi = min(lo + step, total)
-        messages = encode_messages(_numbered_range(spark, offsets, lo, hi))
+        messages = encode_messages(numbered_range(spark, offsets, lo, hi))
         write_messages(spark, messages, topic_dir, topic, partitions, segment_rows)
         save_position(spark, position_path, hi)
         first = lo + 1 if first is None else first

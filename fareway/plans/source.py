@@ -29,8 +29,19 @@ def source_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_publish_batch(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
-    """The next batch of source trips after the saved position."""
-    return publishing.next_batch(_numbered(spark, data_dir), _position(spark, data_dir), size)
+    """The next batch of source trips after the saved position.
+
+    The position and the per-file row counts are read first (two small jobs),
+    so only the source files holding trips L+1..L+size are opened.
+    """
+    from fareway.plans import publisher
+
+    last = publisher.current_position(spark, table_path(data_dir, STATE_TABLE))
+    offsets = publisher.file_table(spark, table_path(data_dir, SOURCE_TABLE))
+    total = sum(n for _, _, n in offsets)
+    if last >= total:
+        return _numbered(spark, data_dir).limit(0)
+    return publisher.numbered_range(spark, offsets, last, min(last + size, total))
 
 
 def publish_progress(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:

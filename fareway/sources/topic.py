@@ -7,8 +7,8 @@ unchanged on either.
 The offline topic is a folder of Parquet segment files, each holding at most
 `segment_rows` messages in (partition, offset) order, like a Kafka log segment.
 Segments are sealed after they are written: their modification times are set
-in offset order, which is the order Spark's file stream source takes new files
-in.  A stream that reads one segment per trigger therefore sees at most
+in the order of their first offsets, which is the order Spark's file stream
+source takes new files in.  A stream that reads one segment per trigger therefore sees at most
 `segment_rows` messages per micro-batch, and each key's messages in offset order.
 """
 
@@ -45,24 +45,45 @@ def _segment_files(spark: SparkSession, topic_dir: str) -> list[str]:
 
 
 def _seal(spark: SparkSession, topic_dir: str, before: set[str]) -> None:
-    """Give the segments written since `before` increasing modification times."""
+    """Give the segments written since `before` modification times in offset order.
+
+    Each new segment's first (offset, partition) is read from its offset column
+    in one small job; only that per-file list, bounded by the number of
+    segments, reaches the driver.
+    """
+    new = [f for f in _segment_files(spark, topic_dir) if f not in before]
+    if not new:
+        return
+    firsts = (
+        spark.read.schema(ENVELOPE_SCHEMA)
+        .parquet(*new)
+        .select(F.col("_metadata.file_path").alias("file"), "offset", "partition")
+        .groupBy("file")
+        .agg(F.min(F.struct("offset", "partition")).alias("first"))
+        .collect()
+    )
+    order = sorted(firsts, key=lambda r: (r["first"]["offset"], r["first"]["partition"], r["file"]))
     fs, _ = _fs(spark, topic_dir)
     jvm = spark.sparkContext._jvm
     start = int(time.time() * 1000)
-    for i, path in enumerate(f for f in _segment_files(spark, topic_dir) if f not in before):
-        fs.setTimes(jvm.org.apache.hadoop.fs.Path(path), start + i, -1)
+    for i, r in enumerate(order):
+        fs.setTimes(jvm.org.apache.hadoop.fs.Path(r["file"]), start + i, -1)
 
 
-def _write_segments(spark: SparkSession, env: DataFrame, topic_dir: str, segment_rows: int) -> None:
+def _write_segments(
+    spark: SparkSession, env: DataFrame, topic_dir: str, segment_rows: int, ordered: bool = False
+) -> None:
+    """Append envelope rows as segments of at most `segment_rows` messages.
+
+    `ordered` input already arrives in offset runs per task (as numbered source
+    rows do) and is written without a shuffle; other input is range-partitioned
+    and sorted by (partition, offset) first.
+    """
     before = set(_segment_files(spark, topic_dir))
-    (
-        env.select(*ENVELOPE_SCHEMA.fieldNames())
-        .repartitionByRange("partition", "offset")
-        .sortWithinPartitions("partition", "offset")
-        .write.option("maxRecordsPerFile", segment_rows)
-        .mode("append")
-        .parquet(topic_dir)
-    )
+    rows = env.select(*ENVELOPE_SCHEMA.fieldNames())
+    if not ordered:
+        rows = rows.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+    rows.write.option("maxRecordsPerFile", segment_rows).mode("append").parquet(topic_dir)
     _seal(spark, topic_dir, before)
 
 
@@ -102,7 +123,7 @@ def write_messages(
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    _write_segments(spark, env, topic_dir, segment_rows)
+    _write_segments(spark, env, topic_dir, segment_rows, ordered=True)
 
 
 def write_kafka(messages: DataFrame, servers: str, topic: str = TOPIC) -> None:
