@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fareway.operators.keying import MAX_BROADCAST_FILES, file_offsets
 from fareway.operators.publishing import encode_messages
 from fareway.schema import POSITION_SCHEMA
-from fareway.sources.tables import read_position
+from fareway.sources.tables import read_position, spread
 from fareway.sources.topic import PARTITIONS, SEGMENT_ROWS, TOPIC, write_messages
 
 
@@ -102,7 +102,7 @@ def publish(
     lo, commits, first = start, 0, None
     while lo < total and (max_commits is None or commits < max_commits):
         hi = min(lo + step, total)
-        messages = encode_messages(numbered_range(spark, offsets, lo, hi))
+        messages = encode_messages(spread(numbered_range(spark, offsets, lo, hi)))
         write_messages(spark, messages, topic_dir, topic, partitions, segment_rows)
         save_position(spark, position_path, hi)
         first = lo + 1 if first is None else first

@@ -48,3 +48,18 @@ def write_if_not_empty(df: DataFrame, path: str) -> int:
     if rows > 0:
         staged.write.mode("overwrite").parquet(path)
     return rows
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrowly split input over the cluster before costly per-row work.
+
+    A table stored as a few large row groups is read by a few tasks; JSON
+    encoding or decoding of its rows then runs on a few cores only.  When the
+    input has fewer partitions than the cluster has cores, its rows are dealt
+    round-robin over that many partitions; an input already split wider (any
+    large table) is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

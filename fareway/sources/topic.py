@@ -5,11 +5,13 @@ partition, offset, timestamp, timestampType), so every decoder and stream runs
 unchanged on either.
 
 The offline topic is a folder of Parquet segment files, each holding at most
-`segment_rows` messages in (partition, offset) order, like a Kafka log segment.
-Segments are sealed after they are written: their modification times are set
-in the order of their first offsets, which is the order Spark's file stream
-source takes new files in.  A stream that reads one segment per trigger therefore sees at most
-`segment_rows` messages per micro-batch, and each key's messages in offset order.
+`segment_rows` messages, like a Kafka log segment.
+Spark's file stream source takes new files in modification-time order.  When
+one write can hold several messages of a key (a restored topic export), its
+segments are sealed after writing: their modification times are set in the
+order of their first offsets.  A stream that reads one segment per trigger
+therefore sees at most `segment_rows` messages per micro-batch, and each key's
+messages in offset order.
 """
 
 from __future__ import annotations
@@ -75,14 +77,19 @@ def _write_segments(
 ) -> None:
     """Append envelope rows as segments of at most `segment_rows` messages.
 
-    `ordered` input already arrives in offset runs per task (as numbered source
-    rows do) and is written without a shuffle; other input is range-partitioned
-    and sorted by (partition, offset) first.
+    `ordered` input holds at most one message per key (one publisher run, whose
+    rows arrive in offset runs per task) and is written as it comes, with no
+    shuffle and no sealing: its segments only need to follow those of earlier
+    writes, which they do.  Other input may repeat a key, so it is
+    range-partitioned and sorted by (partition, offset), and its segments are
+    sealed in offset order.
     """
-    before = set(_segment_files(spark, topic_dir))
     rows = env.select(*ENVELOPE_SCHEMA.fieldNames())
-    if not ordered:
-        rows = rows.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+    if ordered:
+        rows.write.option("maxRecordsPerFile", segment_rows).mode("append").parquet(topic_dir)
+        return
+    before = set(_segment_files(spark, topic_dir))
+    rows = rows.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
     rows.write.option("maxRecordsPerFile", segment_rows).mode("append").parquet(topic_dir)
     _seal(spark, topic_dir, before)
 
