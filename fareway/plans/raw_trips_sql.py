@@ -23,11 +23,12 @@ EVALUATED_TRIPS_SQL = f"""
 WITH dedup AS ({DEDUPED_TRIPS_SQL}),
 flags AS (
   SELECT coalesce(bool_or(pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL), false) AS t FROM dedup),
+timed AS (SELECT *, (SELECT t FROM flags) AS t FROM dedup),
 fixed AS (
-  SELECT d.*, f.t,
-    CASE WHEN f.t AND d.dropoff_ts < d.pickup_ts THEN d.dropoff_ts ELSE d.pickup_ts END AS p2,
-    CASE WHEN f.t AND d.dropoff_ts < d.pickup_ts THEN d.pickup_ts ELSE d.dropoff_ts END AS d2
-  FROM dedup d, flags f),
+  SELECT *,
+    CASE WHEN t AND dropoff_ts < pickup_ts THEN dropoff_ts ELSE pickup_ts END AS p2,
+    CASE WHEN t AND dropoff_ts < pickup_ts THEN pickup_ts ELSE dropoff_ts END AS d2
+  FROM timed),
 m AS (
   SELECT *,
     CASE WHEN passenger_count < 0 THEN abs(passenger_count)
@@ -59,7 +60,7 @@ r AS (
 pay AS (
   SELECT coalesce(bool_or(ok1 AND ok2 AND ok3 AND ok4 AND ok5 AND ok6 AND payment_type IS NOT NULL), false)
     AS applies FROM r)
-SELECT r.*, (NOT pay.applies OR payment_type IS NOT NULL) AS ok7 FROM r, pay
+SELECT r.*, (NOT (SELECT applies FROM pay) OR payment_type IS NOT NULL) AS ok7 FROM r
 """
 
 CLEANED_TRIPS_SQL = f"""
@@ -145,7 +146,7 @@ c AS (SELECT CAST(count(*) AS BIGINT) AS cleaned_rows FROM ({CLEANED_TRIPS_SQL})
 SELECT original_rows, cleaned_rows, original_rows - cleaned_rows AS removed_rows,
   CASE WHEN cleaned_rows = 0 OR original_rows = 0 THEN NULL
        ELSE round((original_rows - cleaned_rows) * 100.0 / original_rows, 2) END::DOUBLE AS removal_pct
-FROM o, c
+FROM (SELECT original_rows, (SELECT cleaned_rows FROM c) AS cleaned_rows FROM o)
 """
 
 DEDUPE_TRIPS_SQL = DEDUPED_TRIPS_SQL
