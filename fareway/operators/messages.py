@@ -169,26 +169,30 @@ def successor(values: DataFrame, col: str, bits: int = 20) -> DataFrame:
     """Each distinct value of `col` with the next larger value (`next`), NULL for the last.
 
     The ordering is computed block by block instead of with one window over
-    all rows: values are windowed within blocks of 2**bits, the last value of a
-    block takes the first value of the next non-empty block, found with the
-    same step one level up.  Only the top level, one row per non-empty block of
-    2**(2*bits), is windowed globally, and it is tiny for any realistic key range.
+    all rows.  Distinct values are windowed within blocks of 2**bits (each
+    window partition holds at most 2**bits values); every branch below starts
+    from that one windowed frame, so the input is read and shuffled once.  The
+    last value of a block takes the first value of the next non-empty block,
+    found the same way one level up; only the top level, one row per non-empty
+    block of 2**(2*bits), is ordered globally, and it is tiny for any key range.
     """
     v = values.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    v = v.withColumn("_b", F.shiftright("_v", bits))
-    local = v.withColumn("_n", F.lead("_v").over(Window.partitionBy("_b").orderBy("_v")))
-    blocks = v.groupBy("_b").agg(F.min("_v").alias("_first"))
-    blocks = blocks.withColumn("_sb", F.shiftright("_b", bits))
-    blocks = blocks.withColumn("_nb_first", F.lead("_first").over(Window.partitionBy("_sb").orderBy("_b")))
-    supers = blocks.groupBy("_sb").agg(F.min("_first").alias("_sfirst"))
-    supers = supers.withColumn("_nsb_first", F.lead("_sfirst").over(Window.orderBy("_sb")))
-    blocks = blocks.join(supers.select("_sb", "_nsb_first"), "_sb").select(
-        "_b", F.coalesce("_nb_first", "_nsb_first").alias("_next_block")
+    w = Window.partitionBy("_b").orderBy("_v")
+    framed = v.withColumn("_b", F.shiftright("_v", bits)).select(
+        "_v", "_b", F.lead("_v").over(w).alias("_n"), F.lag("_v").over(w).isNull().alias("_first")
     )
-    out = local.join(blocks, "_b").select(
-        F.col("_v").alias(col), F.coalesce("_n", "_next_block").alias("next")
+    firsts = framed.filter("_first").select("_b", F.shiftright("_b", bits).alias("_sb"), F.col("_v").alias("_f"))
+    firsts = firsts.withColumn("_nf", F.lead("_f").over(Window.partitionBy("_sb").orderBy("_b")))
+    supers = firsts.groupBy("_sb").agg(F.min("_f").alias("_sf"))
+    supers = supers.withColumn("_nsf", F.lead("_sf").over(Window.orderBy("_sb")))
+    next_block = firsts.join(supers.select("_sb", "_nsf"), "_sb").select(
+        "_b", F.coalesce("_nf", "_nsf").alias("_next_block")
     )
-    return out
+    inner = framed.filter(F.col("_n").isNotNull()).select(F.col("_v").alias(col), F.col("_n").alias("next"))
+    lasts = framed.filter(F.col("_n").isNull()).join(next_block, "_b").select(
+        F.col("_v").alias(col), F.col("_next_block").alias("next")
+    )
+    return inner.unionByName(lasts)
 
 
 def id_gaps(ids: DataFrame, col: str = "trip_id") -> DataFrame:
