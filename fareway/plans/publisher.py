@@ -102,7 +102,10 @@ def publish(
     lo, commits, first = start, 0, None
     while lo < total and (max_commits is None or commits < max_commits):
         hi = min(lo + step, total)
-        messages = encode_messages(spread(numbered_range(spark, offsets, lo, hi)))
+        # Spread the encoding, but never into more tasks than segments: a small
+        # commit stays one file instead of many tiny ones.
+        tasks = min(spark.sparkContext.defaultParallelism, -(-(hi - lo) // segment_rows))
+        messages = encode_messages(spread(numbered_range(spark, offsets, lo, hi), tasks))
         write_messages(spark, messages, topic_dir, topic, partitions, segment_rows)
         save_position(spark, position_path, hi)
         first = lo + 1 if first is None else first
