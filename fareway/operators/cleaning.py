@@ -321,8 +321,13 @@ def trip_metrics(raw: DataFrame) -> DataFrame:
     return d.select("trip_id", "trip_distance", "pickup_ts", "dropoff_ts", "trip_duration_minutes", "avg_speed_mph")
 
 
-def recompute_totals(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Repaired fare and charges and the recomputed total beside the reported one."""
+def recompute_totals(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, extra_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Repaired fare and charges and the recomputed total beside the reported one.
+
+    `extra_columns` of the deduplicated row are carried along unchanged.
+    """
     d = dedupe_by_key(drop_wire_columns(raw)).withColumn("reported_total", F.col("total_amount"))
     present = set(d.columns)
     d = d.withColumn("fare_amount", F.abs(F.col("fare_amount")))
@@ -338,4 +343,5 @@ def recompute_totals(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
         "cbd_congestion_fee",
         "total_amount",
         "reported_total",
+        *extra_columns,
     )

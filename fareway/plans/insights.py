@@ -85,3 +85,42 @@ def ingest_lag(spark: SparkSession, data_dir: str, late_after_minutes: float = L
             F.percentile_approx("lag", 0.5).alias("median_lag_minutes"),
         )
     )
+
+
+MISMATCH_TOLERANCE = 0.005
+
+
+def total_mismatch(spark: SparkSession, data_dir: str, tolerance: float = MISMATCH_TOLERANCE) -> DataFrame:
+    """Per vendor: how often the reported total disagrees with its recomputed parts.
+
+    Over deduplicated raw trips.  A trip is compared when both totals are
+    numbers (not NULL, not NaN); it is mismatched when they differ by more than
+    `tolerance` dollars.  `net_difference` sums recomputed minus reported.
+    """
+    totals = cleaning.recompute_totals(read_table(spark, data_dir, "landed_trips"), extra_columns=("VendorID",))
+    diff = F.col("total_amount") - F.col("reported_total")
+    compared = (
+        F.col("total_amount").isNotNull()
+        & F.col("reported_total").isNotNull()
+        & ~F.isnan("total_amount")
+        & ~F.isnan("reported_total")
+    )
+    return totals.groupBy("VendorID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(compared).cast("bigint").alias("compared"),
+        F.count_if(compared & (F.abs(diff) > F.lit(tolerance))).cast("bigint").alias("mismatched"),
+        F.max(F.when(compared, F.abs(diff))).alias("max_abs_difference"),
+        F.sum(F.when(compared, diff)).alias("net_difference"),
+    )
+
+
+def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips by pickup hour of day (UTC): trips, mean duration and speed, billed."""
+    cleaned = cleaning.clean_trips(read_table(spark, data_dir, "landed_trips"))
+    hour = F.floor(F.pmod(F.unix_seconds("pickup_ts"), F.lit(86_400)) / F.lit(3_600)).cast("int")
+    return cleaned.groupBy(hour.alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
+        F.avg("avg_speed_mph").alias("avg_speed_mph"),
+        F.sum("total_amount").alias("billed"),
+    )

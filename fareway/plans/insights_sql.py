@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the zone view over a `landed_trips` view."""
 
-from fareway.plans.raw_trips_sql import CLEANED_TRIPS_SQL
+from fareway.plans.raw_trips_sql import CLEANED_TRIPS_SQL, DEDUPED_TRIPS_SQL, RECOMPUTE_TOTALS_SQL
 
 ZONE_QUALITY_SQL = f"""
 SELECT PULocationID, CAST(count(*) AS BIGINT) AS trips,
@@ -17,3 +17,25 @@ SELECT CAST(date_trunc('day', ingestion_time AT TIME ZONE 'UTC') AS DATE) AS ing
   max((epoch_us(ingestion_time) - epoch_us(kafka_timestamp)) / 60000000.0) AS max_lag_minutes
 FROM landed_trips GROUP BY 1
 """
+
+TOTAL_MISMATCH_SQL = f"""
+WITH t AS ({RECOMPUTE_TOTALS_SQL}),
+v AS (SELECT trip_id, VendorID FROM ({DEDUPED_TRIPS_SQL})),
+j AS (
+  SELECT v.VendorID, t.total_amount - t.reported_total AS diff,
+    (t.total_amount IS NOT NULL AND t.reported_total IS NOT NULL
+     AND NOT isnan(t.total_amount) AND NOT isnan(t.reported_total)) AS compared
+  FROM t JOIN v USING (trip_id))
+SELECT VendorID, CAST(count(*) AS BIGINT) AS trips, CAST(count_if(compared) AS BIGINT) AS compared,
+  CAST(count_if(compared AND abs(diff) > 0.005) AS BIGINT) AS mismatched,
+  max(CASE WHEN compared THEN abs(diff) END) AS max_abs_difference,
+  sum(CASE WHEN compared THEN diff END) AS net_difference
+FROM j GROUP BY VendorID
+"""
+
+HOURLY_DEMAND_SQL = f"""
+SELECT CAST(floor((floor(epoch(pickup_ts)) % 86400 + 86400) % 86400 / 3600) AS INTEGER) AS pickup_hour,
+  CAST(count(*) AS BIGINT) AS trips, avg(trip_duration_minutes) AS avg_duration_minutes,
+  avg(avg_speed_mph) AS avg_speed_mph, sum(total_amount) AS billed
+FROM ({CLEANED_TRIPS_SQL}) GROUP BY 1
+"""

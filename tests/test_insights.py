@@ -33,3 +33,13 @@ def test_stage_summary_brute_force(spark, odd):
     assert rows["cleaned"]["rows"] == rows["cleaned"]["trips"] == cleaned
     topic_ids = [r[0] for r in messages.decoded_trip_ids(spark.read.parquet(f"{odd}/trip_messages.parquet")).collect()]
     assert rows["topic"]["trips"] == len({i for i in topic_ids if i is not None})
+
+
+def test_total_mismatch_and_hourly_demand_match_reference_sql(spark, sf001, odd):
+    from fareway.plans.insights_sql import HOURLY_DEMAND_SQL, TOTAL_MISMATCH_SQL
+
+    for data_dir in (sf001, odd):
+        for query, sql in ((insights.total_mismatch, TOTAL_MISMATCH_SQL), (insights.hourly_demand, HOURLY_DEMAND_SQL)):
+            got = query(spark, data_dir).collect()
+            names, expected = duck(sql, data_dir, ["landed_trips"])
+            assert_same_rows(got, names, expected)
