@@ -70,13 +70,16 @@ def require_key(df: DataFrame, key: str = "trip_id") -> DataFrame:
 
 
 def dedupe_by_key(df: DataFrame, key: str = "trip_id", order: Sequence[str] = DEDUPE_ORDER) -> DataFrame:
-    """One row per non-NULL key: the lowest by `order`.
+    """One row per non-NULL key: the lowest by `order` (NULLs first).
 
+    Rows that tie on `order` are told apart by their remaining columns, in
+    table order, so the survivor never depends on how the input was split.
     `row_number() = 1` lets Spark insert a per-partition group limit ahead of
     the shuffle, so a key repeated millions of times sends at most one row per
     map task across the network.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in order])
+    ties = [c for c in df.columns if c != key and c not in order]
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in [*order, *ties]])
     return (
         require_key(df, key)
         .withColumn("_rank", F.row_number().over(w))

@@ -8,12 +8,24 @@ are produced as NULL here.
 
 from __future__ import annotations
 
+# Columns of the raw table in table order; ties in the deduplication order are
+# broken by the remaining ones.
+_RAW_ORDER = [
+    "trip_id", "VendorID", "passenger_count", "trip_distance", "RatecodeID", "store_and_fwd_flag",
+    "PULocationID", "DOLocationID", "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount",
+    "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee",
+    "cbd_congestion_fee", "kafka_timestamp", "kafka_offset", "pickup_ts", "dropoff_ts", "ingestion_time",
+]
+_DEDUPE_KEYS = ["kafka_timestamp", "kafka_offset", "ingestion_time"] + [
+    c for c in _RAW_ORDER if c not in ("trip_id", "kafka_timestamp", "kafka_offset", "ingestion_time")
+]
+
 # Rows that survive deduplication: per trip_id the lowest by message time,
-# offset and ingestion time.
-DEDUPED_TRIPS_SQL = """
+# offset and ingestion time (NULLs first), ties broken by the other columns.
+DEDUPED_TRIPS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
-    PARTITION BY trip_id ORDER BY kafka_timestamp, kafka_offset, ingestion_time) AS rn
+    PARTITION BY trip_id ORDER BY {", ".join(f'"{c}" NULLS FIRST' for c in _DEDUPE_KEYS)}) AS rn
   FROM landed_trips WHERE trip_id IS NOT NULL)
 WHERE rn = 1
 """
