@@ -205,23 +205,26 @@ def passes_all_rules() -> Column:
     return _all(_RULE_FLAGS)
 
 
-def finish_cleaned(
+def with_outputs(
     evaluated: DataFrame, rules: CleaningRules = DEFAULT_RULES, now: _dt.datetime | None = None
 ) -> DataFrame:
-    """Keep rows that pass every rule, flag quality, stamp the processing time."""
+    """Add the quality flag and the processing time to evaluated rows."""
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
-    return (
-        evaluated.filter(passes_all_rules())
-        .withColumns(
-            {
-                "is_high_quality": R.high_quality(F.col("trip_distance"), F.col("fare_amount"), rules),
-                "processed_at": stamp,
-            }
-        )
-        .select(*[c for c in CLEANED_COLUMNS if c in evaluated.columns or c in ("is_high_quality", "processed_at")])
+    return evaluated.withColumns(
+        {
+            "is_high_quality": R.high_quality(F.col("trip_distance"), F.col("fare_amount"), rules),
+            "processed_at": stamp,
+        }
     )
 
 
+def finish_cleaned(
+    evaluated: DataFrame, rules: CleaningRules = DEFAULT_RULES, now: _dt.datetime | None = None
+) -> DataFrame:
+    """Keep rows that pass every rule, flag quality, stamp the processing time."""
+    return with_outputs(evaluated.filter(passes_all_rules()), rules, now).select(*CLEANED_COLUMNS)
+
+
 def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, now: _dt.datetime | None = None) -> DataFrame:
     """The cleaned table: one row per surviving trip_id, 28 columns."""
     deduped = dedupe_by_key(drop_wire_columns(raw))
@@ -243,6 +246,14 @@ def _stage_rows(rows: list[tuple[int, str, Column]]) -> Column:
     )
 
 
+def stage_counts() -> list[Column]:
+    """Rows of an evaluated frame after each post-deduplication stage, named by stage."""
+    out = [F.count(F.lit(1)).alias("deduplicated")]
+    for i in range(len(_RULE_FLAGS)):
+        out.append(_count_if(_all(_RULE_FLAGS[: i + 1])).alias(FUNNEL_STAGES[3 + i][1]))
+    return out
+
+
 def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, with_quality: bool = False) -> DataFrame:
     """Rows left after each cleaning stage (step, stage, rows), in rule order.
 

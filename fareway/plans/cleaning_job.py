@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.operators import cleaning, reports
 from fareway.rules import DEFAULT_RULES, CleaningRules
-from fareway.sources.tables import scan_parquet, write_if_not_empty
+from fareway.schema import CLEANED_COLUMNS
+from fareway.sources.tables import scan_parquet
 
 
 @dataclass(frozen=True)
@@ -44,12 +45,33 @@ def run_cleaning(
     rules: CleaningRules = DEFAULT_RULES,
     now: _dt.datetime | None = None,
 ) -> CleaningReport:
-    raw = scan_parquet(spark, raw_path)
-    cleaned = cleaning.clean_trips(raw, rules, now).orderBy("trip_id")
-    rows = write_if_not_empty(cleaned, out_path)
-    funnel = [(r["step"], r["stage"], int(r["rows"])) for r in cleaning.cleaning_funnel(raw, rules).orderBy("step").collect()]
-    original = funnel[0][2]
-    return CleaningReport(funnel, original, rows, rows > 0)
+    """Clean the raw table at `raw_path` into `out_path`; return the report.
+
+    The evaluated rows (every trip with its rule outcomes) are sorted by
+    trip_id and checkpointed once into the shared checkpoint folder.  Whether
+    any row survived is read from the checkpoint, which stops at the first
+    surviving row; the write then reads the checkpoint once, observing the rows
+    left after every rule as it filters, so the report costs no extra pass.
+    With no surviving row nothing is written and the old output stays.
+    """
+    raw = cleaning.drop_wire_columns(scan_parquet(spark, raw_path))
+    raw_counts = raw.agg(F.count(F.lit(1)).alias("input"), F.count("trip_id").alias("key_not_null"))
+    evaluated = cleaning.evaluate_rules(cleaning.dedupe_by_key(raw), rules)
+    staged = cleaning.with_outputs(evaluated, rules, now).orderBy("trip_id").checkpoint(eager=True)
+    passed = staged.filter(cleaning.passes_all_rules()).select(*CLEANED_COLUMNS)
+    if passed.isEmpty():
+        counts = staged.agg(*cleaning.stage_counts()).first().asDict()
+        written = False
+    else:
+        stages = Observation("stage_counts")
+        staged.observe(stages, *cleaning.stage_counts()).filter(cleaning.passes_all_rules()).select(
+            *CLEANED_COLUMNS
+        ).write.mode("overwrite").parquet(out_path)
+        counts = stages.get
+        written = True
+    counts.update(raw_counts.first().asDict())
+    funnel = [(step, stage, int(counts[stage])) for step, stage in cleaning.FUNNEL_STAGES]
+    return CleaningReport(funnel, funnel[0][2], funnel[-1][2], written)
 
 
 def quality_report(spark: SparkSession, cleaned_path: str):

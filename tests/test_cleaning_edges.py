@@ -199,3 +199,17 @@ def test_ansi_off_gives_same_result(spark, edge_rows):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
     assert before == after
+
+
+def test_job_report_matches_funnel(spark, sf001, tmp_path):
+    raw_path = f"{sf001}/landed_trips.parquet"
+    report = run_cleaning(spark, raw_path, str(tmp_path / "cleaned"))
+    funnel = [
+        (r["step"], r["stage"], r["rows"])
+        for r in cleaning.cleaning_funnel(spark.read.parquet(raw_path)).orderBy("step").collect()
+    ]
+    assert report.funnel == funnel
+    written = spark.read.parquet(str(tmp_path / "cleaned"))
+    assert written.count() == report.cleaned_rows == funnel[-1][2]
+    ids = [r[0] for r in written.select("trip_id").collect()]
+    assert ids == sorted(ids)
