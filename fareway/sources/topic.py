@@ -155,10 +155,15 @@ def read_topic(spark: SparkSession, topic_dir: str) -> DataFrame:
 
 
 def stream_topic(spark: SparkSession, topic_dir: str, segments_per_batch: int = 1) -> DataFrame:
-    """The offline topic as a stream from its earliest segment."""
+    """The offline topic as a stream from its earliest segment.
+
+    A segment that disappears before it is read is skipped rather than failing
+    the stream, as the Kafka reader skips offsets lost to retention.
+    """
     return (
         spark.readStream.schema(ENVELOPE_SCHEMA)
         .option("maxFilesPerTrigger", segments_per_batch)
+        .option("ignoreMissingFiles", "true")
         .parquet(topic_dir)
     )
 

@@ -213,3 +213,14 @@ def test_job_report_matches_funnel(spark, sf001, tmp_path):
     assert written.count() == report.cleaned_rows == funnel[-1][2]
     ids = [r[0] for r in written.select("trip_id").collect()]
     assert ids == sorted(ids)
+
+
+def test_guarded_overwrite_and_preview(spark, edge_rows, tmp_path):
+    from fareway.sources.tables import write_if_not_empty
+
+    out = str(tmp_path / "table")
+    assert write_if_not_empty(edge_rows.select("trip_id"), out) == len(CASES) + 1
+    assert write_if_not_empty(edge_rows.select("trip_id").filter("trip_id < 0"), out) == 0
+    assert spark.read.parquet(out).count() == len(CASES) + 1
+    assert reports.preview(edge_rows, ["trip_id", "fare_amount"], 5).count() == 5
+    assert reports.preview(edge_rows, ["trip_id"]).columns == ["trip_id"]
