@@ -41,3 +41,15 @@ def test_trip_rows_never_funnel_into_one_partition(spark, sf0001, name):
             below = lines[i + 1]
             # Only partial aggregates (one row per task) may feed a single partition.
             assert "HashAggregate" in below and "partial_" in below, f"{name}: {line.strip()} over {below.strip()}"
+
+
+def test_cleaner_conditions_reuse_the_dedup_shuffle(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = raw_trips.clean_trips(spark, sf0001)
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "ReusedExchange" in plan
+    scans = [ln for ln in plan.splitlines() if ln.startswith("(") and ") Scan parquet" in ln]
+    assert len(scans) == 1
