@@ -176,7 +176,15 @@ def successor(values: DataFrame, col: str, bits: int = 20) -> DataFrame:
     found the same way one level up; only the top level, one row per non-empty
     block of 2**(2*bits), is ordered globally, and it is tiny for any key range.
     """
-    v = values.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
+    # Non-nullable after the filter (coalesce makes that visible to the
+    # optimizer), so joins on block ids add no filters that would make the
+    # branches' shuffles differ and keep Spark from reusing one for all.
+    v = (
+        values.select(F.col(col).alias("_v"))
+        .filter(F.col("_v").isNotNull())
+        .select(F.coalesce(F.col("_v"), F.lit(0).cast(values.schema[col].dataType)).alias("_v"))
+        .distinct()
+    )
     w = Window.partitionBy("_b").orderBy("_v")
     framed = v.withColumn("_b", F.shiftright("_v", bits)).select(
         "_v", "_b", F.lead("_v").over(w).alias("_n"), F.lag("_v").over(w).isNull().alias("_first")

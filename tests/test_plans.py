@@ -53,3 +53,14 @@ def test_cleaner_conditions_reuse_the_dedup_shuffle(spark, sf0001):
     assert "ReusedExchange" in plan
     scans = [ln for ln in plan.splitlines() if ln.startswith("(") and ") Scan parquet" in ln]
     assert len(scans) == 1
+
+
+def test_id_gaps_decode_the_topic_once(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = messages.message_id_gaps(spark, sf0001)
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scans = [ln for ln in plan.splitlines() if ln.startswith("(") and ") Scan parquet" in ln]
+    assert len(scans) == 1 and "ReusedExchange" in plan
