@@ -41,10 +41,11 @@ def next_batch(numbered: DataFrame, last: Column, size: int = 50, key: str = "tr
 def batch_progress(numbered: DataFrame, last: Column, size: int = 50, key: str = "trip_id") -> DataFrame:
     """Per batch of `size` after the position: first and last id, rows, totals.
 
-    Numbers are dense, so the running total is `last_trip_id - L` and the rows
-    still to send are `N - last_trip_id`; no window over the batches is needed.
+    Numbers are dense, so the running total is `last_trip_id - L`, the row
+    count N is the highest trip number (the last batch's last id), and the rows
+    still to send are `N - last_trip_id`; no window over the batches is needed,
+    and N comes from the same per-batch table, whose shuffle it reuses.
     """
-    total = numbered.select(F.count(F.lit(1)).cast("bigint")).scalar()
     pending = numbered.filter(F.col(key) > last).withColumn(
         "batch_no", (F.floor((F.col(key) - last - F.lit(1)) / F.lit(size)) + F.lit(1)).cast("int")
     )
@@ -53,6 +54,7 @@ def batch_progress(numbered: DataFrame, last: Column, size: int = 50, key: str =
         F.max(key).alias("last_trip_id"),
         F.count(F.lit(1)).alias("rows"),
     )
+    total = per_batch.select(F.max("last_trip_id")).scalar()
     return per_batch.select(
         "batch_no",
         "first_trip_id",
