@@ -124,3 +124,17 @@ def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("avg_speed_mph").alias("avg_speed_mph"),
         F.sum("total_amount").alias("billed"),
     )
+
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips per payment type: trips, billed total and tip rate.
+
+    The tip rate is total tips over total fares of the group, so large and
+    small fares weigh by their size; NULL when the group's fares sum to 0.
+    """
+    cleaned = cleaning.clean_trips(read_table(spark, data_dir, "landed_trips"))
+    return cleaned.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("billed"),
+        F.try_divide(F.sum("tip_amount"), F.sum("fare_amount")).alias("tip_rate"),
+    )

@@ -39,3 +39,9 @@ SELECT CAST(floor((floor(epoch(pickup_ts)) % 86400 + 86400) % 86400 / 3600) AS I
   avg(avg_speed_mph) AS avg_speed_mph, sum(total_amount) AS billed
 FROM ({CLEANED_TRIPS_SQL}) GROUP BY 1
 """
+
+PAYMENT_MIX_SQL = f"""
+SELECT payment_type, CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS billed,
+  CASE WHEN sum(fare_amount) = 0 THEN NULL ELSE sum(tip_amount) / sum(fare_amount) END AS tip_rate
+FROM ({CLEANED_TRIPS_SQL}) GROUP BY payment_type
+"""

@@ -36,10 +36,15 @@ def test_stage_summary_brute_force(spark, odd):
 
 
 def test_total_mismatch_and_hourly_demand_match_reference_sql(spark, sf001, odd):
-    from fareway.plans.insights_sql import HOURLY_DEMAND_SQL, TOTAL_MISMATCH_SQL
+    from fareway.plans.insights_sql import HOURLY_DEMAND_SQL, PAYMENT_MIX_SQL, TOTAL_MISMATCH_SQL
 
+    cases = (
+        (insights.total_mismatch, TOTAL_MISMATCH_SQL),
+        (insights.hourly_demand, HOURLY_DEMAND_SQL),
+        (insights.payment_mix, PAYMENT_MIX_SQL),
+    )
     for data_dir in (sf001, odd):
-        for query, sql in ((insights.total_mismatch, TOTAL_MISMATCH_SQL), (insights.hourly_demand, HOURLY_DEMAND_SQL)):
+        for query, sql in cases:
             got = query(spark, data_dir).collect()
             names, expected = duck(sql, data_dir, ["landed_trips"])
             assert_same_rows(got, names, expected)
