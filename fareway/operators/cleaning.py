@@ -188,12 +188,6 @@ def evaluate_rules(
     return base.withColumns({**v, **flags})
 
 
-def fixed_conditions(deduped: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> tuple[Column, Column]:
-    """The whole-table conditions computed now, as literals for the main plan."""
-    row = table_conditions(deduped, rules).first()
-    return F.lit(bool(row["time_rules"])), F.lit(bool(row["payment_rule"]))
-
-
 def _all(flags: Sequence[str]) -> Column:
     out = F.lit(True)
     for f in flags:

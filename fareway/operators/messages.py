@@ -74,9 +74,8 @@ def decode_messages(env: DataFrame) -> DataFrame:
     unparseable time texts are not corrupt.
     """
     d = _decode(env)
-    return d.select(
-        "partition", "offset", "kafka_timestamp", "raw_json", "corrupt", *_trip_fields(), *_times()
-    )
+    out = d.select("partition", "offset", "kafka_timestamp", "raw_json", "corrupt", *_trip_fields(), *_times())
+    return out.select(*DECODED_COLUMNS)
 
 
 def decode_preview(env: DataFrame) -> DataFrame:

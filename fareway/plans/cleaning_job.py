@@ -78,7 +78,3 @@ def quality_report(spark: SparkSession, cleaned_path: str):
     """Quality distribution and descriptive metrics of a written cleaned table."""
     cleaned = scan_parquet(spark, cleaned_path)
     return reports.quality_distribution(cleaned), reports.describe_metrics(cleaned)
-
-
-def cleaned_row_count(spark: SparkSession, cleaned_path: str) -> int:
-    return scan_parquet(spark, cleaned_path).agg(F.count(F.lit(1))).first()[0]

@@ -213,6 +213,11 @@ def test_job_report_matches_funnel(spark, sf001, tmp_path):
     assert written.count() == report.cleaned_rows == funnel[-1][2]
     ids = [r[0] for r in written.select("trip_id").collect()]
     assert ids == sorted(ids)
+    from fareway.plans.cleaning_job import quality_report
+
+    distribution, metrics = quality_report(spark, str(tmp_path / "cleaned"))
+    assert sum(r["count"] for r in distribution.collect()) == report.cleaned_rows
+    assert {r["column"] for r in metrics.collect()} == {"trip_distance", "fare_amount", "total_amount"}
 
 
 def test_guarded_overwrite_and_preview(spark, edge_rows, tmp_path):
