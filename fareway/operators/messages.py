@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fareway.functions.codec import CORRUPT_FIELD, parse_payload, parse_wire_time
 from fareway.functions.repairs import holds
@@ -28,16 +29,26 @@ DECODED_COLUMNS = (
 )
 
 
-def _decode(env: DataFrame) -> DataFrame:
-    """All envelope columns plus the parsed payload struct `_d` and flags."""
+def _decode(env: DataFrame, schema: T.StructType = WIRE_SCHEMA) -> DataFrame:
+    """All envelope columns plus the parsed payload struct `_d` and flags.
+
+    Fields of a narrower `schema` (see `schema.narrow_floats`) are widened back
+    to the wire types after parsing, so every layout keeps its column types.
+    """
     raw = F.col("value").cast("string")
+    parsed = parse_payload(raw, schema)
+    if schema is not WIRE_SCHEMA:
+        parsed = F.struct(
+            *[parsed.getField(f.name).cast(f.dataType).alias(f.name) for f in WIRE_SCHEMA.fields],
+            parsed.getField(CORRUPT_FIELD).alias(CORRUPT_FIELD),
+        )
     df = env.select(
         F.col("key").cast("string").alias("_key"),
         "partition",
         "offset",
         F.col("timestamp").alias("kafka_timestamp"),
         raw.alias("raw_json"),
-        parse_payload(raw).alias("_d"),
+        parsed.alias("_d"),
     )
     flagged = F.col(f"_d.{CORRUPT_FIELD}").isNotNull()
     all_null = ~reduce(lambda a, b: a | b, [F.col(f"_d.{f}").isNotNull() for f in WIRE_SCHEMA.fieldNames()])
@@ -90,14 +101,17 @@ def decode_preview(env: DataFrame) -> DataFrame:
     )
 
 
-def to_raw_rows(env: DataFrame, ingestion_time: Column | None = None) -> DataFrame:
+def to_raw_rows(
+    env: DataFrame, ingestion_time: Column | None = None, schema: T.StructType = WIRE_SCHEMA
+) -> DataFrame:
     """Decoded messages in the raw table layout, before any gate.
 
     `ingestion_time` defaults to the processing time, one value per
-    micro-batch in a stream.
+    micro-batch in a stream.  `schema` may narrow the floats (see
+    `schema.narrow_floats`) to reproduce 32-bit values.
     """
     stamp = ingestion_time if ingestion_time is not None else F.current_timestamp()
-    d = _decode(env)
+    d = _decode(env, schema)
     out = d.select(
         *_trip_fields(),
         F.col("kafka_timestamp"),

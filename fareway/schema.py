@@ -66,6 +66,19 @@ WIRE_SCHEMA = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in MONEY_COLUMNS]
 )
 
+
+def narrow_floats(schema: T.StructType) -> T.StructType:
+    """The same payload schema with 32-bit floats instead of doubles.
+
+    Decoding with it reproduces the narrower width of the original stream: a
+    value such as a 0.01 fare becomes the nearest 32-bit float, which lies below
+    the double 0.01.  Doubles remain the default everywhere.
+    """
+    return T.StructType(
+        [T.StructField(f.name, T.FloatType() if isinstance(f.dataType, T.DoubleType) else f.dataType) for f in schema.fields]
+    )
+
+
 # The 19 trip fields of a decoded message that are kept as typed values.
 TRIP_FIELDS = [f.name for f in WIRE_SCHEMA.fields if f.name not in TIME_TEXT_COLUMNS]
 

@@ -137,3 +137,17 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     exact = spark.read.parquet(f"{sf001}/landed_trips.parquet").select("trip_id").distinct().dropna().count()
     assert abs(rows["raw"]["approx_trips"] - exact) <= 0.05 * exact
     assert rows["sql"]["rows"] == spark.read.parquet(f"{sf001}/sql_trips.parquet").count()
+
+
+def test_narrow_floats_reproduce_32_bit_values(spark):
+    from fareway.operators.cleaning import clean_trips
+    from fareway.schema import WIRE_SCHEMA, narrow_floats
+
+    payload = (GOOD % "21").replace('"fare_amount": 12.5', '"fare_amount": 0.01')
+    env = spark.createDataFrame([(b"21", payload.encode(), "taxi_trips", 0, 0, dt.datetime(2026, 3, 1), 0)], ENVELOPE_SCHEMA)
+    wide = clean_trips(messages.to_raw_rows(env)).first()
+    narrow_rows = messages.to_raw_rows(env, schema=narrow_floats(WIRE_SCHEMA))
+    assert dict(narrow_rows.dtypes)["fare_amount"] == "double"
+    narrow = clean_trips(narrow_rows).first()
+    assert wide["is_high_quality"] is True
+    assert narrow["is_high_quality"] is False and narrow["fare_amount"] < 0.01
