@@ -64,3 +64,33 @@ def test_id_gaps_decode_the_topic_once(spark, sf0001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     scans = [ln for ln in plan.splitlines() if ln.startswith("(") and ") Scan parquet" in ln]
     assert len(scans) == 1 and "ReusedExchange" in plan
+
+
+def test_hot_trip_is_limited_before_the_shuffle(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from fareway.operators import cleaning
+    from fareway.schema import RAW_SCHEMA
+
+    # Made-up raw rows: trip 1 is delivered 3000 times, a third of the table.
+    base = dt.datetime(2025, 1, 1)
+    rows = spark.range(9000).select(
+        F.when(F.col("id") < 3000, F.lit(1)).otherwise(F.col("id")).cast("bigint").alias("trip_id"),
+        F.col("id").alias("kafka_offset"),
+        (F.lit(base).cast("timestamp") + F.expr("make_interval(0, 0, 0, 0, 0, 0, 9000 - id)")).alias("kafka_timestamp"),
+    )
+    raw = rows.select(
+        *[
+            F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in RAW_SCHEMA.fields
+        ]
+    )
+    deduped = cleaning.dedupe_by_key(raw.repartition(8))
+    survivor = deduped.filter("trip_id = 1").select("kafka_offset").collect()
+    # The latest offset carries the earliest message time.
+    assert [r[0] for r in survivor] == [2999]
+    assert deduped.count() == 6001
+    plan = spark._jvm.PythonSQLUtils.explainString(deduped._jdf.queryExecution(), "formatted")
+    assert "Partial" in plan and "WindowGroupLimit" in plan
