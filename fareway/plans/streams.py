@@ -51,8 +51,11 @@ def publish_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resumed_run(spark: SparkSession, data_dir: str) -> str:
+    """Publish from a copy of the saved position; no saved position means 0."""
     run = fresh_dir(spark, "resume-publish")
-    read_table(spark, data_dir, "publish_state").write.parquet(f"{run}/position")
+    state = table_path(data_dir, "publish_state")
+    if path_exists(spark, state):
+        read_table(spark, data_dir, "publish_state").write.parquet(f"{run}/position")
     publish(spark, table_path(data_dir, "trip_source"), f"{run}/topic", f"{run}/position")
     return run
 

@@ -33,3 +33,41 @@ def test_resumed_publish_and_saved_position(spark, sf001):
     assert ids == list(range(last + 1, n + 1))
     position = streams.saved_position(spark, sf001).collect()
     assert len(position) == 1 and position[0]["last_trip_id"] == max(n, last)
+
+
+def _folder_with_state(tmp_path, data_dir, spark, last):
+    """A data folder with the real source file and a made-up saved position."""
+    import os
+
+    folder = tmp_path / f"state-{last}"
+    folder.mkdir()
+    os.symlink(f"{data_dir}/trip_source.parquet", folder / "trip_source.parquet")
+    if last is not None:
+        spark.createDataFrame([(last, "2026-01-01 00:00:00")], "last_trip_id bigint, last_updated string").write.parquet(
+            str(folder / "publish_state.parquet")
+        )
+    return str(folder)
+
+
+def test_publisher_queries_at_the_edges(spark, odd, tmp_path):
+    from fareway.plans import source
+
+    n = spark.read.parquet(f"{odd}/trip_source.parquet").count()
+    fresh = _folder_with_state(tmp_path, odd, spark, None)
+    assert [r["trip_id"] for r in source.next_publish_batch(spark, fresh).collect()] == list(range(1, 51))
+    progress = source.publish_progress(spark, fresh).collect()
+    assert max(r["total_sent"] for r in progress) == n and min(r["remaining"] for r in progress) == 0
+    near_end = _folder_with_state(tmp_path, odd, spark, n - 7)
+    assert sorted(r["trip_id"] for r in source.next_publish_batch(spark, near_end).collect()) == list(range(n - 6, n + 1))
+    done = _folder_with_state(tmp_path, odd, spark, n)
+    assert source.next_publish_batch(spark, done).count() == 0
+    assert source.publish_progress(spark, done).count() == 0
+    assert streams.resume_publish(spark, done).count() == 0
+    assert streams.saved_position(spark, done).first()["last_trip_id"] == n
+
+
+def test_resume_without_saved_position_starts_at_zero(spark, odd, tmp_path):
+    n = spark.read.parquet(f"{odd}/trip_source.parquet").count()
+    fresh = _folder_with_state(tmp_path, odd, spark, None)
+    assert streams.resume_publish(spark, fresh).count() == n
+    assert streams.saved_position(spark, fresh).first()["last_trip_id"] == n
