@@ -19,7 +19,7 @@ from fareway.operators import messages
 from fareway.operators.cleaning import clean_trips
 from fareway.plans.cleaning_job import run_cleaning
 from fareway.plans.publisher import latest_position, publish
-from fareway.schema import SQL_COLUMNS
+from fareway.schema import RAW_SCHEMA, SQL_COLUMNS
 from fareway.session import fresh_dir
 from fareway.sources.tables import path_exists, read_table, scan_parquet, table_path
 from fareway.sources.topic import load_snapshot, read_topic, stream_topic
@@ -28,6 +28,13 @@ from fareway.streaming import ingest, sql_loader
 AVAILABLE_NOW = "available-now"
 
 
+def _landed(spark: SparkSession, path: str) -> DataFrame:
+    """The raw table a stream wrote; empty (raw layout) when no batch landed rows."""
+    if path_exists(spark, f"{path}/_spark_metadata"):
+        return scan_parquet(spark, path)
+    return spark.createDataFrame([], RAW_SCHEMA)
+
+
 def _stage_topic(spark: SparkSession, data_dir: str, run: str) -> str:
     """Restore the exported topic into an offline topic folder of this run."""
     topic_dir = f"{run}/topic"
@@ -81,7 +88,7 @@ def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     topic_dir = _stage_topic(spark, data_dir, run)
     q = ingest.start_ingest(stream_topic(spark, topic_dir), f"{run}/raw", f"{run}/checkpoint", AVAILABLE_NOW)
     q.awaitTermination()
-    return scan_parquet(spark, f"{run}/raw")
+    return _landed(spark, f"{run}/raw")
 
 
 def resume_ingest(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
@@ -93,7 +100,7 @@ def resume_ingest(spark: SparkSession, data_dir: str, stop_after: int = 2) -> Da
     ingest.run_until(first, stop_after)
     second = ingest.start_ingest(stream_topic(spark, topic_dir), raw, ckpt, AVAILABLE_NOW)
     second.awaitTermination()
-    return scan_parquet(spark, raw)
+    return _landed(spark, raw)
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +199,7 @@ def fan_out_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.streams.removeListener(audit)
     previewed = sum(n for _, n, _ in audit.for_query(preview))
     counts = (
-        scan_parquet(spark, f"{run}/raw").agg(F.count(F.lit(1)).alias("rows")).select(F.lit("raw").alias("sink"), "rows")
+        _landed(spark, f"{run}/raw").agg(F.count(F.lit(1)).alias("rows")).select(F.lit("raw").alias("sink"), "rows")
     )
     counts = counts.unionByName(
         scan_parquet(spark, table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("sql").alias("sink"), "rows")
@@ -216,7 +223,10 @@ def end_to_end_trips(
     source = stream_topic(spark, topic_dir, segments_per_batch)
     q = ingest.start_ingest(source, raw, f"{run}/checkpoint", AVAILABLE_NOW)
     q.awaitTermination()
+    landed = _landed(spark, raw)
+    if landed.isEmpty():
+        return clean_trips(landed)
     report = run_cleaning(spark, raw, cleaned)
     if not report.written:
-        return clean_trips(scan_parquet(spark, raw)).limit(0)
+        return clean_trips(landed).limit(0)
     return scan_parquet(spark, cleaned)

@@ -71,3 +71,13 @@ def test_resume_without_saved_position_starts_at_zero(spark, odd, tmp_path):
     fresh = _folder_with_state(tmp_path, odd, spark, None)
     assert streams.resume_publish(spark, fresh).count() == n
     assert streams.saved_position(spark, fresh).first()["last_trip_id"] == n
+
+
+def test_empty_topic_lands_nothing(spark, tmp_path):
+    from fareway.schema import ENVELOPE_SCHEMA, RAW_COLUMNS
+
+    folder = tmp_path / "empty"
+    folder.mkdir()
+    spark.createDataFrame([], ENVELOPE_SCHEMA).write.parquet(str(folder / "trip_messages.parquet"))
+    landed = streams.ingest_trips(spark, str(folder))
+    assert landed.count() == 0 and landed.columns == RAW_COLUMNS
