@@ -229,3 +229,25 @@ def test_guarded_overwrite_and_preview(spark, edge_rows, tmp_path):
     assert spark.read.parquet(out).count() == len(CASES) + 1
     assert reports.preview(edge_rows, ["trip_id", "fare_amount"], 5).count() == 5
     assert reports.preview(edge_rows, ["trip_id"]).columns == ["trip_id"]
+
+
+def test_queries_on_an_empty_raw_table(spark, tmp_path):
+    from fareway.plans import raw_trips
+
+    folder = tmp_path / "empty-raw"
+    folder.mkdir()
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(str(folder / "landed_trips.parquet"))
+    d = str(folder)
+    for name in ("clean_trips", "dedupe_trips", "gate_landed", "first_trips", "duplicate_trip_ids", "quality_billing"):
+        assert getattr(raw_trips, name)(spark, d).count() == 0, name
+    assert [r["rows"] for r in raw_trips.cleaning_funnel(spark, d).collect()] == [0] * 10
+    summary = raw_trips.removal_summary(spark, d).first()
+    assert (summary["original_rows"], summary["cleaned_rows"], summary["removal_pct"]) == (0, 0, None)
+    metrics = {r["column"]: r for r in raw_trips.cleaned_metrics(spark, d).collect()}
+    assert all(m["count"] == 0 and m["mean"] is None and m["max"] is None for m in metrics.values())
+    checks = {r["check"]: r["value"] for r in raw_trips.validate_trips(spark, d).collect()}
+    assert checks["raw_rows"] == 0 and checks["raw_max_trip_id"] is None and checks["trip_430_rows"] == 0
+    nulls = {r["stage"]: r["has_both"] for r in raw_trips.timestamp_null_check(spark, d).collect()}
+    assert nulls == {"raw": False, "deduplicated": False}
+    profile = {r["metric"]: r["value"] for r in raw_trips.profile_trips(spark, d).collect()}
+    assert profile["rows"] == 0 and profile["max_fare"] is None and len(profile) == 35
