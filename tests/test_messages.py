@@ -151,3 +151,12 @@ def test_narrow_floats_reproduce_32_bit_values(spark):
     narrow = clean_trips(narrow_rows).first()
     assert wide["is_high_quality"] is True
     assert narrow["is_high_quality"] is False and narrow["fare_amount"] < 0.01
+
+
+def test_topic_queries_on_an_empty_topic(spark, tmp_path):
+    folder = tmp_path / "empty-topic"
+    folder.mkdir()
+    spark.createDataFrame([], ENVELOPE_SCHEMA).write.parquet(str(folder / "trip_messages.parquet"))
+    d = str(folder)
+    for name in ("decode_messages", "rejected_messages", "sql_rows", "sql_set_aside", "message_id_gaps", "clean_messages"):
+        assert getattr(topic_queries, name)(spark, d).count() == 0, name
