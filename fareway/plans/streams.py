@@ -43,6 +43,9 @@ def _stage_topic(spark: SparkSession, data_dir: str, run: str) -> str:
 
 
 def _messages_back(spark: SparkSession, topic_dir: str) -> DataFrame:
+    """The published messages (trip_id, key, value); empty when nothing was sent."""
+    if not path_exists(spark, topic_dir):
+        return spark.createDataFrame([], "trip_id bigint, key string, value string")
     return read_topic(spark, topic_dir).select(
         F.col("key").cast("string").cast("bigint").alias("trip_id"),
         F.col("key").cast("string").alias("key"),
@@ -70,10 +73,7 @@ def _resumed_run(spark: SparkSession, data_dir: str) -> str:
 def resume_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """A publisher restarted from the saved position; the messages it sent."""
     run = _resumed_run(spark, data_dir)
-    topic = f"{run}/topic"
-    if not path_exists(spark, topic):
-        return spark.createDataFrame([], "trip_id bigint, key string, value string")
-    return _messages_back(spark, topic)
+    return _messages_back(spark, f"{run}/topic")
 
 
 def saved_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +220,8 @@ def end_to_end_trips(
     run = fresh_dir(spark, "end-to-end")
     topic_dir, raw, cleaned = f"{run}/topic", f"{run}/raw", f"{run}/cleaned"
     publish(spark, table_path(data_dir, "trip_source"), topic_dir, f"{run}/position")
+    if not path_exists(spark, topic_dir):
+        return clean_trips(spark.createDataFrame([], RAW_SCHEMA))
     source = stream_topic(spark, topic_dir, segments_per_batch)
     q = ingest.start_ingest(source, raw, f"{run}/checkpoint", AVAILABLE_NOW)
     q.awaitTermination()

@@ -81,3 +81,17 @@ def test_empty_topic_lands_nothing(spark, tmp_path):
     spark.createDataFrame([], ENVELOPE_SCHEMA).write.parquet(str(folder / "trip_messages.parquet"))
     landed = streams.ingest_trips(spark, str(folder))
     assert landed.count() == 0 and landed.columns == RAW_COLUMNS
+
+
+def test_empty_source_publishes_nothing(spark, tmp_path):
+    from fareway.plans import source
+    from fareway.schema import SOURCE_SCHEMA
+
+    folder = tmp_path / "empty-source"
+    folder.mkdir()
+    spark.createDataFrame([], SOURCE_SCHEMA).write.parquet(str(folder / "trip_source.parquet"))
+    d = str(folder)
+    assert source.number_trips(spark, d).count() == 0
+    assert streams.publish_trips(spark, d).count() == 0
+    assert streams.end_to_end_trips(spark, d).count() == 0
+    assert source.next_publish_batch(spark, d).count() == 0
