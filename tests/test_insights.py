@@ -8,10 +8,11 @@ from fareway.plans.insights_sql import INGEST_LAG_EXACT_SQL, ZONE_QUALITY_SQL
 from frames import assert_same_rows, duck
 
 
-def test_zone_quality_matches_reference_sql(spark, sf001):
-    got = insights.zone_quality(spark, sf001).collect()
-    names, expected = duck(ZONE_QUALITY_SQL, sf001, ["landed_trips"])
-    assert_same_rows(got, names, expected)
+def test_zone_quality_matches_reference_sql(spark, sf001, odd):
+    for data_dir in (sf001, odd):
+        got = insights.zone_quality(spark, data_dir).collect()
+        names, expected = duck(ZONE_QUALITY_SQL, data_dir, ["landed_trips"])
+        assert_same_rows(got, names, expected)
 
 
 def test_ingest_lag_exact_columns(spark, odd):
