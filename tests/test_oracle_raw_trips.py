@@ -18,10 +18,11 @@ def test_query_matches_reference_sql(spark, name, folder, request):
     assert_same_rows(got, names, expected, ignore=OPEN_COLUMNS)
 
 
-def test_source_missing_counts_matches_reference_sql(spark, sf001):
+def test_source_missing_counts_matches_reference_sql(spark, sf001, odd):
     from fareway.plans import source
     from fareway.plans.source_sql import SOURCE_MISSING_COUNTS_SQL
 
-    got = source.source_missing_counts(spark, sf001).collect()
-    names, expected = duck(SOURCE_MISSING_COUNTS_SQL, sf001, ["trip_source"])
-    assert_same_rows(got, names, expected)
+    for data_dir in (sf001, odd):
+        got = source.source_missing_counts(spark, data_dir).collect()
+        names, expected = duck(SOURCE_MISSING_COUNTS_SQL, data_dir, ["trip_source"])
+        assert_same_rows(got, names, expected)
