@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway.llm.byte_bpe import encode_documents
 from fareway.llm.exact_dedup import find_copies
 from fareway.llm.language_id import identify_languages
 from fareway.llm.packing import pack_documents
 from fareway.llm.secret_scan import find_secrets
 from fareway.llm.simhash import near_duplicates
+from fareway.llm.toxicity import score_toxicity
 from fareway.sources.tables import read_table
 
 
@@ -47,3 +49,18 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in sequences of at most 4096."""
     return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the text they decode to."""
+    coded = encode_documents(read_table(spark, data_dir, "documents"))
+    return coded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
+    )
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic; one fold of five is held out."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    found = score_toxicity(read_table(spark, data_dir, "documents"), labels, training=fold(5) != 0)
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
