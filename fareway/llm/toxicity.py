@@ -1,12 +1,13 @@
 """Toxicity scores from the maximum-scoring segments of a text.
 
-Words score by how much more often toxic documents use them than others: the
-log-odds under an informative Dirichlet prior, moved towards zero by their
-uncertainty and lowered by a small cost, so that ordinary text scores below
-zero.  One linear pass finds every maximal passage that scores above zero.
+Words and their beginnings score by how many more toxic documents use them than
+others: the log-odds under an informative Dirichlet prior, moved towards zero by
+their uncertainty and lowered by a small cost, so that ordinary text scores below
+zero.  A word counts by what says most, itself or a beginning, which catches
+inflected and compound forms that no document has shown yet.  One linear pass finds every maximal passage that scores above zero.
 How high such passages reach by chance follows an extreme-value distribution,
-whose parameters come from clean documents; a document's evidence is the sum
-over its significant passages, turned into a probability on documents that
+whose parameters come from clean documents; a document's evidence is how
+unlikely its best passages are together, turned into a probability on documents that
 did not teach the words.
 """
 
@@ -16,7 +17,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +27,35 @@ from fareway.llm.frames import numbered, settled, text_slices, with_columns
 
 LABELLED_DOCS = 40_000
 VOCABULARY = 50_000
-WORD_COST = 0.5
-ERRORS = 3.0
+WORD_COST = 0.1
+ERRORS = 3.5
+BEGINNINGS = (4, 5, 6, 7)
+CACHED_WORDS = 200_000
 WORDS = re.compile(r"[^\W\d_]+")
 
 
+def features(word: str) -> list[str]:
+    """The word and, marked by a dash, its beginnings."""
+    return [word, *(f"{word[:k]}-" for k in BEGINNINGS if len(word) >= k)]
+
+
+class WordScores(dict[str, float]):
+    """Scores by word, worked out from the learned features as words appear."""
+
+    def __init__(self, learned: dict[str, float]):
+        super().__init__()
+        self.learned = learned
+
+    def __missing__(self, word: str) -> float:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        found = self[word] = max(self.learned.get(f, 0.0) for f in features(word)) - WORD_COST
+        return found
+
+    def __reduce__(self):
+        return WordScores, (self.learned,)
+
+
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal segments with a positive sum: start, end (exclusive), sum.
 
@@ -59,7 +83,7 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 class ToxicityModel:
     """Word scores, the chance distribution of segments, and the calibration."""
 
-    words: dict[str, float]
+    words: WordScores
     decay: float = 1.0
     density: float = 1.0
     slope: float = 1.0
@@ -68,48 +92,80 @@ class ToxicityModel:
     def passages(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
         """The number of words and the scored passages, by word position."""
         words = WORDS.findall(text.lower())
-        scores = np.fromiter(map(self.words.get, words, repeat(-WORD_COST)), np.float64, len(words))
+        scores = np.fromiter(map(self.words.__getitem__, words), np.float64, len(words))
         return len(words), segments(scores)
 
     def evidence(self, text: str) -> float:
-        """The sum of the passages' normalised scores above what chance explains."""
+        """How unlikely the best passages are by chance, as a negative logarithm.
+
+        The sum of the r best normalised scores has a known tail (Karlin and
+        Altschul's sum statistics); the r that says most counts.
+        """
         size, found = self.passages(text)
-        chance = np.log(max(self.density * size, 1.0))
-        return sum(max(0.0, self.decay * s - chance) for _, _, s in found)
+        if not found:
+            return 0.0
+        best = np.sort([s for _, _, s in found])[::-1]
+        total = np.cumsum(self.decay * best - np.log(max(self.density * size, 1.0)))
+        ways = np.cumsum(np.log(np.arange(1, len(best) + 1)))  # log r!
+        tail = total - np.arange(len(best)) * np.log(np.maximum(total, 1.0)) + ways + np.r_[0.0, ways[:-1]]
+        return float(max(0.0, np.where(total > 0, tail, 0.0).max()))
 
     def probability(self, evidence: float) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * evidence + self.offset, -50, 50))))
 
 
-def word_scores(counts: list[tuple[str, int, int]], toxic: int, clean: int, vocabulary: int) -> dict[str, float]:
-    """Scores from the number of toxic and clean documents that hold each word."""
+def without_leading_word(rows: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The counts, with those of beginnings less those of their most toxic word.
+
+    A beginning says something of its own only if several words share it.
+    """
+    leading: dict[str, tuple[int, int]] = {}
+    for word, toxic, clean in rows:
+        if word[-1] != "-":
+            for beginning in features(word)[1:]:
+                leading[beginning] = max(leading.get(beginning, (0, 0)), (toxic, clean))
+    less = ((w, t - leading.get(w, (0, 0))[0], c - leading.get(w, (0, 0))[1]) for w, t, c in rows)
+    return [(w, t, max(c, 0)) for w, t, c in less if t > 0]
+
+
+def learned_scores(counts: list[tuple[str, int, int]], toxic: int, clean: int, vocabulary: int) -> dict[str, float]:
+    """The gains of the features that more toxic documents have than expected.
+
+    `counts` has the number of toxic and of clean documents with each feature,
+    out of `toxic` and `clean` ones.
+    """
     if not counts or not toxic or not clean:
         return {}
     in_toxic, in_clean = np.array([c[1:] for c in counts], dtype=float).T
-    n_toxic, n_clean = in_toxic.sum(), in_clean.sum()
-    prior = (in_toxic + in_clean) * min(n_toxic, n_clean) / (n_toxic + n_clean)
-    strength = prior.sum()
+    strength = min(toxic, clean)
+    prior = (in_toxic + in_clean) * strength / (toxic + clean)
 
-    def odds(x: np.ndarray, n: float) -> np.ndarray:
-        return np.log((x + prior) / np.maximum(n + strength - x - prior, 1e-9))
+    def odds(x: np.ndarray, n: int) -> np.ndarray:
+        return np.log((x + prior) / (n + strength - x - prior + 0.5))
 
-    gain = odds(in_toxic, n_toxic) - odds(in_clean, n_clean)
     error = np.sqrt(1 / (in_toxic + prior) + 1 / (in_clean + prior))
-    sure = np.sign(gain) * np.maximum(np.abs(gain) - ERRORS * error, 0)
-    best = np.argsort(-np.abs(sure), kind="stable")[:vocabulary]
-    return {counts[k][0]: float(sure[k] - WORD_COST) for k in best.tolist() if sure[k]}
-
-
-def chance_decay(words: dict[str, float], shares: list[tuple[str, float]]) -> float:
-    """The positive root of sum(p * exp(decay * score)) = 1 for clean text."""
-    scores = np.array([words.get(w, -WORD_COST) for w, _ in shares] + [-WORD_COST])
-    p = np.array([s for _, s in shares] + [max(0.0, 1 - sum(s for _, s in shares))])
-    low, high = 0.0, 1.0
-    while (p * np.exp(high * scores)).sum() < 1 and high < 64:
-        high *= 2
-    for _ in range(60):
+    sure = odds(in_toxic, toxic) - odds(in_clean, clean) - ERRORS * error
+    best = np.argsort(-sure, kind="stable")[:vocabulary]
+    return {counts[k][0]: float(sure[k]) for k in best.tolist() if sure[k] > 0}
+
+
+def chance_decay(scores: np.ndarray, shares: np.ndarray) -> float:
+    """The positive root of sum(share * exp(decay * score)) = 1 for clean text.
+
+    `shares` are those of the words that may score above zero; all others cost
+    `WORD_COST`.
+    """
+    scores, shares = np.r_[scores, -WORD_COST], np.r_[shares, max(0.0, 1 - shares.sum())]
+
+    def total(decay: float) -> float:
+        return float((shares * np.exp(decay * scores)).sum())
+
+    low, high = 1e-3, 1e-3
+    while total(high) < 1 and high < 32:
+        low, high = high, 2 * high
+    for _ in range(50):
         middle = (low + high) / 2
-        low, high = (middle, high) if (p * np.exp(middle * scores)).sum() < 1 else (low, middle)
+        low, high = (middle, high) if total(middle) < 1 else (low, middle)
     return high
 
 
@@ -143,20 +199,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, labelled_docs: int = LABE
         for batch in text_slices(batches):
             seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                seen[toxic > 0].update({*WORDS.findall((text or "").lower()), ""})
+                words = set(WORDS.findall((text or "").lower()))
+                seen[toxic > 0].update({f for w in words for f in features(w)} | {"", *[" "] * len(words)})
+                seen[toxic > 0][" "] += max(len(words) - 1, 0)
             words = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_pydict(
                 {"word": words, "clean": pa.array([seen[0][w] for w in words], pa.int64()), "toxic": pa.array([seen[1][w] for w in words], pa.int64())}
             )
 
     counted = teachers.mapInArrow(count, "word string, clean long, toxic long").groupBy("word")
-    # Words of a bounded sample; those in one document can't reach a score.
-    rows = counted.agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")).where("t + c > 1 OR word = ''").collect()
-    toxic, clean = next(((r.t, r.c) for r in rows if r.word == ""), (0, 0))
-    counts = sorted((r.word, r.t, r.c) for r in rows if r.word)
-    words = word_scores(counts, toxic, clean, vocabulary)
-    uses = max(sum(c for _, _, c in counts), 1)
-    plain = ToxicityModel(words, decay=chance_decay(words, [(w, c / uses) for w, _, c in counts if w in words]))
+    # The sample is bounded, and so are its features; one without toxic documents can't score.
+    rows = counted.agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")).where("t > 1 OR word IN ('', ' ')").collect()
+    (toxic, clean), (_, uses) = (next(((r.t, r.c) for r in rows if r.word == mark), (0, 0)) for mark in ("", " "))
+    words = WordScores(learned_scores(without_leading_word(sorted((r.word, r.t, r.c) for r in rows if r.word.strip())), toxic, clean, vocabulary))
+    whole = [(words[r.word], r.c / max(uses, 1)) for r in rows if r.word.strip() and r.word[-1] != "-"]
+    plain = ToxicityModel(words, decay=chance_decay(*np.array(whole, dtype=float).reshape(-1, 2).T))
 
     def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
