@@ -16,6 +16,7 @@ from fareway.llm.packing import pack_documents
 from fareway.llm.secret_scan import find_secrets
 from fareway.llm.simhash import near_duplicates
 from fareway.llm.toxicity import score_toxicity
+from fareway.llm.warc import archive_pages
 from fareway.sources.tables import read_table
 
 
@@ -64,3 +65,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     found = score_toxicity(read_table(spark, data_dir, "documents"), labels, training=fold(5) != 0)
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record after a round trip through compressed web archives."""
+    return archive_pages(read_table(spark, data_dir, "pages")).drop("url", "html")
