@@ -15,6 +15,7 @@ from fareway.llm.language_id import identify_languages
 from fareway.llm.packing import pack_documents
 from fareway.llm.secret_scan import find_secrets
 from fareway.llm.simhash import near_duplicates
+from fareway.llm.spot_signatures import edit_texts, fingerprint, likeness
 from fareway.llm.toxicity import score_toxicity
 from fareway.llm.warc import archive_pages
 from fareway.sources.tables import read_table
@@ -70,3 +71,17 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's record after a round trip through compressed web archives."""
     return archive_pages(read_table(spark, data_dir, "pages")).drop("url", "html")
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how alike those of its edited text and the next document are."""
+    found = edit_texts(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprint(F.col("found")).alias("fingerprint"),
+        fingerprint(F.col("edited_found")).alias("edited_fingerprint"),
+        likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
+        likeness(F.col("found"), F.col("next_found")).alias("near_next"),
+    )
