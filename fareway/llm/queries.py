@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fareway.llm.byte_bpe import encode_documents
 from fareway.llm.exact_dedup import find_copies
 from fareway.llm.language_id import identify_languages
+from fareway.llm.language_model import score_texts
 from fareway.llm.packing import pack_documents
 from fareway.llm.secret_scan import find_secrets
 from fareway.llm.simhash import near_duplicates
@@ -85,3 +86,9 @@ def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
         likeness(F.col("found"), F.col("next_found")).alias("near_next"),
     )
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under the corpus's language model; one fold of ten is held out."""
+    found = score_texts(read_table(spark, data_dir, "documents"), training=fold(10) != 0)
+    return found.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
