@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareway.llm.frames import numbered, text_slices, with_columns
+from fareway.llm.frames import highest, numbered, often, settled, text_slices, with_columns
 from fareway.llm.lexicon import Lexicon, compile_lexicon
 from fareway.llm.packing import tokenizer_path
 
@@ -138,8 +138,8 @@ def frequent_words(rows: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
             often = {w: n for w, n in seen.items() if n >= OFTEN_IN_SLICE and len(w) < 64}
             yield pa.RecordBatch.from_pydict({"word": pa.array(often.keys(), pa.string()), "uses": pa.array(often.values(), pa.int64())})
 
-    counts = rows.select("text").mapInArrow(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    return [r.word for r in counts.orderBy(F.desc("uses"), "word").limit(most).collect()]
+    counts = settled(rows.select("text").mapInArrow(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses")))
+    return sorted(r.word for r in highest(counts, often("uses"), most).collect())
 
 
 def build_lexicon(words: list[str], path: str) -> np.ndarray:

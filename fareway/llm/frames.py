@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareway.session import work_dir
@@ -44,6 +44,26 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return whole.join(decisions.select("row"), "row", "left_semi").select("kept_document.*")
 
 
+def highest(df: DataFrame, step: Column, most: int) -> DataFrame:
+    """The rows on the highest steps that together are at most `most`.
+
+    `step` maps rows to a few thousand numbers at most.  Only their counts come to
+    the driver, and no task gathers the candidates of all others.
+    """
+    left, lowest = most, None
+    for found in sorted(df.groupBy(step.alias("step")).count().collect(), reverse=True):
+        left -= found["count"]
+        if left < 0:
+            break
+        lowest = found["step"]
+    return df.where(step >= lowest) if lowest is not None else df.limit(0)
+
+
+def often(uses: str) -> Column:
+    """Steps for counts above 0, eight for each doubling."""
+    return F.floor(F.log2(uses) * 8)
+
+
 def with_columns(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
     """The batch without its text, with further columns."""
     kept = {name: batch.column(name) for name in batch.schema.names if name != "text"}

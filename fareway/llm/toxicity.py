@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareway.llm.frames import numbered, settled, text_slices, with_columns
+from fareway.llm.frames import highest, numbered, settled, text_slices, with_columns
 
 LABELLED_DOCS = 40_000
 VOCABULARY = 50_000
@@ -190,8 +190,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, labelled_docs: int = LABE
     1; a document with both counts as toxic, and null ones are left out.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = F.xxhash64(F.col("doc_id").cast("long"))
-    sample = known.orderBy(order, "doc_id").limit(labelled_docs).withColumn("teaches", F.pmod(order, F.lit(2)) == 0)
+    mixed = F.xxhash64(F.col("doc_id").cast("long"))
+    teaches = F.pmod(mixed, F.lit(2)) == 0
+    sample = highest(known, F.pmod(F.shiftright(mixed, 1), F.lit(4096)), labelled_docs).withColumn("teaches", teaches)
     texts = settled(docs.join(F.broadcast(sample), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"), "teaches"))
     teachers = texts.where("teaches").select("text", "toxic")
 
