@@ -6,11 +6,11 @@ minimal transducer; all others are merged exactly, by the vocabulary's ranks.
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import json
 import os
 import tempfile
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -186,7 +186,7 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, lexicon_wor
 def add_lexicon(rows: DataFrame, path: str, lexicon_words: int) -> str:
     """Compiles the corpus's lexicon and has Spark copy it to every machine."""
     table = build_lexicon(frequent_words(rows, lexicon_words), path)
-    name = f"lexicon-{hashlib.sha256(table.tobytes()).hexdigest()[:16]}.npy"
+    name = f"lexicon-{uuid.uuid4().hex}.npy"
     local = os.path.join(tempfile.mkdtemp(prefix="fareway-lexicon-"), name)
     np.save(local, table)
     rows.sparkSession.sparkContext.addFile(local)
