@@ -42,15 +42,20 @@ def ngrams(text: str) -> np.ndarray:
     return np.concatenate([one[one > 0], two, three])
 
 
+def counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and how often each occurs."""
+    grams = np.sort(grams)
+    begins = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]][: len(grams)])
+    return grams[begins], np.diff(np.r_[begins, len(grams)])
+
+
 def ranked(grams: np.ndarray, size: int) -> np.ndarray:
     """The most frequent n-grams first; equally frequent ones by number."""
-    grams = np.sort(grams)
-    begins = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]]) if len(grams) else np.empty(0, np.int64)
-    counts = np.diff(np.r_[begins, len(grams)])
+    grams, counts = counted(grams)
     if len(counts) > size:
-        least = np.partition(counts, len(counts) - size)[len(counts) - size]
-        begins, counts = begins[counts >= least], counts[counts >= least]
-    return grams[begins[np.argsort(-counts, kind="stable")[:size]]]
+        often = counts >= np.partition(counts, len(counts) - size)[len(counts) - size]
+        grams, counts = grams[often], counts[often]
+    return grams[np.argsort(-counts, kind="stable")[:size]]
 
 
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, np.ndarray]:
@@ -66,15 +71,9 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, n
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 by_lang.setdefault(lang, []).append(ngrams(text))
             for lang, parts in by_lang.items():
-                grams = np.sort(np.concatenate(parts))
-                begins = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "lang": pa.array([lang] * len(begins), pa.string()),
-                        "gram": pa.array(grams[begins]),
-                        "uses": pa.array(np.diff(np.r_[begins, len(grams)])),
-                    }
-                )
+                grams, uses = counted(np.concatenate(parts))
+                columns = {"lang": pa.array([lang] * len(grams), pa.string()), "gram": pa.array(grams), "uses": pa.array(uses)}
+                yield pa.RecordBatch.from_pydict(columns)
 
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     counts = usable.mapInArrow(count, "lang string, gram long, uses long").groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
