@@ -14,7 +14,6 @@ from fareway.schema import SOURCE_SCHEMA, WIRE_SCHEMA
 
 # Wire format of a trip time: whole seconds, plus a six-digit fraction only
 # when the fraction is not zero.
-WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _PARSE_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS] xx"
 
 CORRUPT_FIELD = "_corrupt_record"
@@ -36,14 +35,13 @@ def parse_wire_time_ntz(text: Column) -> Column:
 
 
 def format_wire_time(ts: Column) -> Column:
-    """Format a timestamp as wire text; the fraction appears only when non-zero."""
-    fraction = F.date_format(ts, "SSSSSS")
-    return F.when(ts.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(
-            F.date_format(ts, WIRE_TIME_FORMAT),
-            F.when(fraction != F.lit("000000"), F.concat(F.lit("."), fraction)).otherwise(F.lit("")),
-        )
-    )
+    """Format a timestamp as wire text; a fraction, only if non-zero, has six digits.
+
+    A zoneless time keeps its digits in any session time zone, also where that
+    zone skips the hour.
+    """
+    text = ts.cast("string")
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def missing_as_null(c: Column) -> Column:
@@ -83,5 +81,5 @@ def parse_payload(text: Column, schema: T.StructType = WIRE_SCHEMA) -> Column:
     return F.from_json(
         text,
         decode_schema(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"},
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ class CleaningReport:
     def removal_pct(self) -> float | None:
         if self.cleaned_rows == 0 or self.original_rows == 0:
             return None
-        return round(self.removed_rows / self.original_rows * 100, 2)
+        percent = Decimal(100 * self.removed_rows) / self.original_rows
+        return float(percent.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
 def run_cleaning(

@@ -16,14 +16,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "fareway", master: str | None = None, partitions: int = 8) -> SparkSession:
+def build_session(app_name: str = "fareway", master: str | None = None, partitions: int | None = None) -> SparkSession:
     """A session with adaptive execution and a UTC clock, as the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if partitions:  # otherwise the cluster's own setting holds
+        builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
     return (
-        builder.config("spark.sql.shuffle.partitions", str(partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
