@@ -14,7 +14,8 @@ from fareway.schema import SOURCE_SCHEMA, WIRE_SCHEMA
 
 # Wire format of a trip time: whole seconds, plus a six-digit fraction only
 # when the fraction is not zero.
-_PARSE_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS] xx"
+# Up to nine fraction digits are read; those beyond microseconds are cut.
+_PARSE_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS] xx"
 
 CORRUPT_FIELD = "_corrupt_record"
 
@@ -31,7 +32,7 @@ def parse_wire_time(text: Column) -> Column:
 
 def parse_wire_time_ntz(text: Column) -> Column:
     """Parse a wire time back to a zoneless timestamp, as the source stores it."""
-    return F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
+    return F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"))
 
 
 def format_wire_time(ts: Column) -> Column:
@@ -66,20 +67,35 @@ def encode_payload(trip_id: Column, source_schema: T.StructType = SOURCE_SCHEMA)
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def decode_schema(schema: T.StructType = WIRE_SCHEMA) -> T.StructType:
-    """The payload schema with a trailing column that captures unreadable text."""
-    return T.StructType(schema.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-
-
 def parse_payload(text: Column, schema: T.StructType = WIRE_SCHEMA) -> Column:
-    """Typed struct of a JSON payload, with exact, case-sensitive key names.
+    """A JSON payload parsed inside a frame of its own: body, end and corrupt field.
 
-    Unknown keys are ignored.  A field of the wrong kind (2.0 or text for an
-    integer, text other than NaN for a float) is NULL on its own; text that is not
-    one JSON object leaves every field NULL.  Either case fills the corrupt field.
+    A JSON reader stops after the first value, so text after an object would go
+    unseen.  The payload is therefore read as the first field of a larger object,
+    whose last field (`_end`) is only reached when the payload is complete.
+    Key names are exact; unknown keys are ignored.  A field of the wrong kind is
+    NULL on its own and fills the corrupt field.
     """
+    framed = T.StructType(
+        [
+            T.StructField("_body", schema),
+            T.StructField("_end", T.BooleanType()),
+            T.StructField(CORRUPT_FIELD, T.StringType()),
+        ]
+    )
     return F.from_json(
-        text,
-        decode_schema(schema),
+        F.concat(F.lit('{"_body":'), text, F.lit(',"_end":true}')),
+        framed,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"},
     )
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether a parsed payload (columns `_body`, `_end`) was one complete JSON object.
+
+    Text such as `{...},"x":1` would pass as further fields of the frame.  It needs
+    a comma after a closing brace; only such text is read again, as an array,
+    where it is either invalid or more than one element.
+    """
+    alone = ~text.rlike(r"\}\s*,") | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    return F.coalesce(F.col("_end") & F.col("_body").isNotNull() & alone, F.lit(False))

@@ -6,13 +6,11 @@ partition, offset, timestamp, timestampType), batch or streaming.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareway.functions.codec import CORRUPT_FIELD, parse_payload, parse_wire_time
+from fareway.functions.codec import CORRUPT_FIELD, is_one_object, parse_payload, parse_wire_time
 from fareway.functions.repairs import holds
 from fareway.schema import (
     DROPOFF_TEXT,
@@ -29,41 +27,52 @@ DECODED_COLUMNS = (
 )
 
 
+def read_payloads(df: DataFrame, schema: T.StructType = WIRE_SCHEMA) -> DataFrame:
+    """Add the payload struct `_d` of the text column `raw_json`, `corrupt` and `_readable`.
+
+    Text that is not one complete JSON object leaves every field NULL.  An
+    infinite float counts as a field of the wrong kind.  The parsed payload
+    passes through `inline`, so later filters on its fields cannot make Spark
+    parse the text again.
+    """
+    parsed = df.select("*", F.inline(F.array(parse_payload(F.col("raw_json"), schema))))
+    parsed = parsed.withColumn("_readable", is_one_object(F.col("raw_json")))
+    fields, wrong = [], F.col(CORRUPT_FIELD).isNotNull()
+    for f in schema.fields:
+        c = F.col("_body").getField(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            infinite = F.abs(c) == F.lit(float("inf"))
+            wrong = wrong | F.coalesce(infinite, F.lit(False))
+            c = F.when(infinite, F.lit(None)).otherwise(c)
+        fields.append(F.when(F.col("_readable"), c).alias(f.name))
+    return parsed.select(
+        *df.columns,
+        F.struct(*fields).alias("_d"),
+        (F.col("raw_json").isNotNull() & (~F.col("_readable") | wrong)).alias("corrupt"),
+        "_readable",
+    )
+
+
 def _decode(env: DataFrame, schema: T.StructType = WIRE_SCHEMA) -> DataFrame:
     """All envelope columns plus the parsed payload struct `_d` and flags.
 
     Fields of a narrower `schema` (see `schema.narrow_floats`) are widened back
     to the wire types after parsing, so every layout keeps its column types.
     """
-    raw = F.col("value").cast("string")
-    parsed = parse_payload(raw, schema)
-    if schema is not WIRE_SCHEMA:
-        parsed = F.struct(
-            *[parsed.getField(f.name).cast(f.dataType).alias(f.name) for f in WIRE_SCHEMA.fields],
-            parsed.getField(CORRUPT_FIELD).alias(CORRUPT_FIELD),
-        )
-    df = env.select(
-        F.col("key").cast("string").alias("_key"),
-        "partition",
-        "offset",
-        F.col("timestamp").alias("kafka_timestamp"),
-        raw.alias("raw_json"),
-        parsed.alias("_d"),
-    )
-    flagged = F.col(f"_d.{CORRUPT_FIELD}").isNotNull()
-    all_null = ~reduce(lambda a, b: a | b, [F.col(f"_d.{f}").isNotNull() for f in WIRE_SCHEMA.fieldNames()])
-    # A value that is not one complete JSON object leaves every field NULL and is
-    # flagged; so is an object whose only fields are of the wrong kind.  The
-    # second parse that tells them apart runs only for such rows.
-    readable = F.col("raw_json").isNotNull() & F.when(
-        all_null & flagged, F.json_object_keys(F.col("raw_json")).isNotNull()
-    ).otherwise(F.lit(True))
-    return df.withColumns(
-        {
-            "corrupt": F.col("raw_json").isNotNull() & (flagged | ~readable),
-            "_readable": readable,
-        }
+    d = read_payloads(
+        env.select(
+            F.col("key").cast("string").alias("_key"),
+            "partition",
+            "offset",
+            F.col("timestamp").alias("kafka_timestamp"),
+            F.col("value").cast("string").alias("raw_json"),
+        ),
+        schema,
     )
+    if schema is WIRE_SCHEMA:
+        return d
+    wide = [F.col(f"_d.{f.name}").cast(f.dataType).alias(f.name) for f in WIRE_SCHEMA.fields]
+    return d.withColumn("_d", F.struct(*wide))
 
 
 def _trip_fields() -> list[Column]:
@@ -175,7 +184,7 @@ def rejected_messages(env: DataFrame) -> DataFrame:
 
 def decoded_trip_ids(env: DataFrame) -> DataFrame:
     """The decoded trip_id of every message (NULL when absent or unusable)."""
-    return env.select(parse_payload(F.col("value").cast("string")).getField("trip_id").alias("trip_id"))
+    return _decode(env).select("_d.trip_id")
 
 
 def successor(values: DataFrame, col: str, bits: int = 20) -> DataFrame:

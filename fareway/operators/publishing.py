@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareway.functions.codec import encode_payload, parse_payload, parse_wire_time_ntz
+from fareway.functions.codec import encode_payload, parse_wire_time_ntz
+from fareway.operators.messages import read_payloads
 from fareway.schema import SOURCE_SCHEMA, TIME_TEXT_COLUMNS
 
 
@@ -33,11 +34,6 @@ def after_position(numbered: DataFrame, last: Column, key: str = "trip_id") -> D
     return numbered.filter(F.col(key) > last)
 
 
-def next_batch(numbered: DataFrame, last: Column, size: int = 50, key: str = "trip_id") -> DataFrame:
-    """The next `size` trips after the position; empty once everything is published."""
-    return numbered.filter((F.col(key) > last) & (F.col(key) <= last + F.lit(size)))
-
-
 def batch_progress(numbered: DataFrame, last: Column, size: int = 50, key: str = "trip_id") -> DataFrame:
     """Per batch of `size` after the position: first and last id, rows, totals.
 
@@ -77,7 +73,7 @@ def source_payload_schema(source_schema: T.StructType = SOURCE_SCHEMA) -> T.Stru
 def decode_published(messages: DataFrame, source_schema: T.StructType = SOURCE_SCHEMA) -> DataFrame:
     """Decode published values back into source rows (times as zoneless timestamps)."""
     schema = source_payload_schema(source_schema)
-    d = messages.select(parse_payload(F.col("value").cast("string"), schema).alias("_d"))
+    d = read_payloads(messages.select(F.col("value").cast("string").alias("raw_json")), schema)
     cols = [F.col("_d.trip_id").alias("trip_id")]
     for f in source_schema.fields:
         c = F.col(f"_d.{f.name}")

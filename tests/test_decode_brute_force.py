@@ -6,11 +6,11 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
+from fareway.operators.messages import decode_messages, rejected_messages
 from fareway.plans import messages as topic_queries
-from fareway.schema import WIRE_SCHEMA
+from fareway.schema import ENVELOPE_SCHEMA, WIRE_SCHEMA
 
 INT_LIMITS = {"int": 2**31, "bigint": 2**63}
-FLOAT_WORDS = {"NaN": math.nan, "Infinity": math.inf, "-Infinity": -math.inf}
 
 
 def _decode(value: bytes | None):
@@ -34,10 +34,10 @@ def _decode(value: bytes | None):
             out[f.name] = v if ok else None
             corrupt |= not ok
         elif kind == "double":
-            if isinstance(v, (int, float)) and not isinstance(v, bool):
+            if isinstance(v, (int, float)) and not isinstance(v, bool) and not math.isinf(v):
                 out[f.name] = float(v)
-            elif isinstance(v, str) and v in FLOAT_WORDS:
-                out[f.name] = FLOAT_WORDS[v]
+            elif v == "NaN":
+                out[f.name] = math.nan
             else:
                 out[f.name] = None
                 corrupt = True
@@ -66,3 +66,33 @@ def test_decode_matches_python_json(spark, folder, request):
             assert _same(fields[name], row[name]), (name, fields[name], row[name])
         checked += 1
     assert checked == len(got)
+
+
+# Made up for the test: payloads that only a strict reader tells apart.
+PAYLOADS = [
+    "", " ", "null", "5", '"text"', "[]", '[{"trip_id": 5}]', "{}", ' {"trip_id": 5} ', '{"trip_id": 5} xyz',
+    '{"trip_id": 5}{"trip_id": 6}', '{"trip_id": 5}, {"trip_id": 6}', '{"trip_id": 5},"x":1', '{"trip_id": 5},"_end":true}',
+    '{"trip_id": 5},"_body":{"trip_id": 6}', '{"trip_id": 5}} {', '{"trip_id": 5}}', '{"trip_id": 5', '{"trip_id": 5,',
+    "{'trip_id': 5}", '{"trip_id": 5, "fare_amount": "Infinity"}', '{"trip_id": 5, "fare_amount": Infinity}',
+    '{"trip_id": 5, "fare_amount": -Infinity}', '{"trip_id": 5, "fare_amount": NaN}', '{"trip_id": 5, "fare_amount": "NaN"}',
+    '{"trip_id": 5, "fare_amount": "x"}', '{"trip_id": 2.0, "fare_amount": 7}', '{"trip_id": "5"}', '{"trip_id": NaN}',
+    '{"trip_id": 5, "more": {"a": {}}, "fare_amount": 7.5}', '{"more": [{"a": 1}, {"a": 2}], "trip_id": 5}',
+    '{"trip_id": 5, "store_and_fwd_flag": "},"}', '{"Trip_ID": 5}',
+]
+
+
+def test_strict_payloads_match_python_json(spark):
+    rows = [(None, bytearray(p.encode()), "taxi_trips", 0, i, None, 0) for i, p in enumerate(PAYLOADS)]
+    env = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    got = {r["offset"]: r for r in decode_messages(env).collect()}
+    for i, payload in enumerate(PAYLOADS):
+        fields, corrupt = _decode(payload.encode())
+        assert got[i]["corrupt"] is corrupt, payload
+        for name in ("trip_id", "fare_amount", "store_and_fwd_flag"):
+            assert _same(fields[name], got[i][name]), (payload, name, got[i][name])
+
+
+def test_unreadable_values_are_rejected_as_such(spark):
+    rows = [(None, bytearray(p.encode()), "taxi_trips", 0, i, None, 0) for i, p in enumerate(["", '{"trip_id": 5} xyz', "{}"])]
+    found = rejected_messages(spark.createDataFrame(rows, ENVELOPE_SCHEMA)).orderBy("offset").collect()
+    assert [r["reason"] for r in found] == ["unreadable", "unreadable", "no_trip_id"]

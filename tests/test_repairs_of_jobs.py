@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fareway.functions.codec import format_wire_time, parse_payload
+from fareway.functions.codec import format_wire_time, parse_wire_time
 from fareway.plans.cleaning_job import CleaningReport
 from fareway.streaming.ingest import BatchAudit
 from fareway.streaming.sql_loader import ensure_table, merge_batch
@@ -25,9 +25,10 @@ def test_skipped_hour_keeps_its_digits(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_single_quotes_are_not_json(spark):
-    found = spark.createDataFrame([("{'trip_id': 5}",)], "v string").select(parse_payload(F.col("v")).alias("p")).first().p
-    assert found.trip_id is None and found._corrupt_record is not None
+def test_times_take_up_to_nine_fraction_digits(spark):
+    texts = [("2026-02-01 10:00:00.123456789",), ("2026-02-01 10:00:00.5",), ("2026-02-01 10:00:00",), ("NaT",)]
+    found = spark.createDataFrame(texts, "v string").select(parse_wire_time(F.col("v")).cast("string")).collect()
+    assert [r[0] for r in found] == ["2026-02-01 10:00:00.123456", "2026-02-01 10:00:00.5", "2026-02-01 10:00:00", None]
 
 
 def test_unseen_end_of_a_query_is_an_error():
