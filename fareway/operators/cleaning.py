@@ -13,7 +13,7 @@ Two rules depend on the whole table:
 * the payment rule applies only when some trip that survived the zone rule has
   a payment type.
 
-Both come from one aggregate over the deduplicated rows (`table_conditions`),
+Both come from one aggregate over the deduplicated rows (`rule_counts`),
 used as a single scalar subquery, so the plan stays lazy and needs no cross
 join.
 """
@@ -132,33 +132,49 @@ def _row_flags(t: Column, v: dict[str, Column], rules: CleaningRules) -> dict[st
     }
 
 
-def table_conditions(deduped: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """One row: `time_rules` and `payment_rule`, the two whole-table conditions.
+def rule_counts(deduped: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """One row: the two whole-table conditions and the rows left after every stage.
 
-    `time_rules`: some deduplicated row has both times.  `payment_rule`: some
-    row passing every earlier rule has a payment type.  The second depends on
-    the first, so it is aggregated for both outcomes in the same pass and the
+    `time_rules`: some deduplicated row has both times.  `payment_rule`: some row
+    passing every earlier rule has a payment type.  The columns named like the
+    funnel stages, and `high_quality`, count rows.  What passes depends on the
+    first condition, so both outcomes are counted in the same pass and the
     matching one is kept: the deduplicated rows are read once.
     """
     present = set(deduped.columns)
-    pay = F.col("payment_type").isNotNull() if "payment_type" in present else F.lit(False)
-
-    def passes(t: Column) -> Column:
-        flags = _row_flags(t, _derived(t, present, rules), rules)
-        out = pay
-        for f in flags.values():
-            out = out & f
-        return out
-
-    agg = deduped.agg(
-        F.coalesce(F.bool_or(F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull()), F.lit(False)).alias(
-            "time_rules"
-        ),
-        F.coalesce(F.bool_or(passes(F.lit(True))), F.lit(False)).alias("_pay_t"),
-        F.coalesce(F.bool_or(passes(F.lit(False))), F.lit(False)).alias("_pay_f"),
+    paid = F.col("payment_type").isNotNull() if "payment_type" in present else F.lit(False)
+    outcomes = {"_timed": F.lit(True), "_untimed": F.lit(False)}
+    row_rules = [stage for _, stage in FUNNEL_STAGES[3:-1]]
+    checks = {"_both": F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull(), "_paid": paid}
+    for suffix, t in outcomes.items():
+        derived = _derived(t, present, rules)
+        flags = _row_flags(t, derived, rules).values()
+        checks |= {stage + suffix: flag for stage, flag in zip(row_rules, flags, strict=True)}
+        checks["_fine" + suffix] = R.high_quality(F.col("trip_distance"), derived["fare_amount"], rules)
+
+    counts = {"deduplicated": F.count(F.lit(1)), "_both": _count_if(F.col("_both"))}
+    for suffix in outcomes:
+        for n, stage in enumerate(row_rules, 1):
+            counts[stage + suffix] = _count_if(_all([s + suffix for s in row_rules[:n]]))
+        passed = _all([s + suffix for s in row_rules])
+        counts["_paid" + suffix] = _count_if(passed & F.col("_paid"))
+        counts["_fine" + suffix] = _count_if(passed & F.col("_fine" + suffix))
+        counts["_paid_fine" + suffix] = _count_if(passed & F.col("_paid") & F.col("_fine" + suffix))
+    totals = deduped.select(*[c.alias(name) for name, c in checks.items()]).agg(
+        *[c.alias(name) for name, c in counts.items()]
     )
-    return agg.select(
-        "time_rules", F.when(F.col("time_rules"), F.col("_pay_t")).otherwise(F.col("_pay_f")).alias("payment_rule")
+
+    def kept(name: str) -> Column:
+        return F.when(F.col("_both") > 0, F.col(name + "_timed")).otherwise(F.col(name + "_untimed"))
+
+    any_paid = kept("_paid") > 0
+    return totals.select(
+        (F.col("_both") > 0).alias("time_rules"),
+        any_paid.alias("payment_rule"),
+        "deduplicated",
+        *[kept(stage).alias(stage) for stage in row_rules],
+        F.when(any_paid, kept("_paid")).otherwise(kept(row_rules[-1])).alias(FUNNEL_STAGES[-1][1]),
+        F.when(any_paid, kept("_paid_fine")).otherwise(kept("_fine")).alias("high_quality"),
     )
 
 
@@ -173,7 +189,7 @@ def evaluate_rules(
     evaluated once per query.
     """
     if conditions is None:
-        cond = table_conditions(deduped, rules).select(F.struct("time_rules", "payment_rule")).scalar()
+        cond = rule_counts(deduped, rules).select(F.struct("time_rules", "payment_rule")).scalar()
         conditions = (cond.getField("time_rules"), cond.getField("payment_rule"))
     time_rules, payment_rule = conditions
     base = deduped.withColumns({"_time_rules": time_rules, "_payment_rule": payment_rule})
@@ -216,11 +232,17 @@ def finish_cleaned(
     evaluated: DataFrame, rules: CleaningRules = DEFAULT_RULES, now: _dt.datetime | None = None
 ) -> DataFrame:
     """Keep rows that pass every rule, flag quality, stamp the processing time."""
-    return with_outputs(evaluated.filter(passes_all_rules()), rules, now).select(*CLEANED_COLUMNS)
+    return with_outputs(evaluated.filter(passes_all_rules()), rules, now).select(
+        *[c for c in CLEANED_COLUMNS if c in evaluated.columns or c in ("is_high_quality", "processed_at")]
+    )
 
 
 def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, now: _dt.datetime | None = None) -> DataFrame:
-    """The cleaned table: one row per surviving trip_id, 28 columns."""
+    """The cleaned table: one row per surviving trip_id, 28 columns.
+
+    A charge or payment type column that `raw` lacks is absent here too, and its
+    repair or rule is skipped.
+    """
     deduped = dedupe_by_key(drop_wire_columns(raw))
     return finish_cleaned(evaluate_rules(deduped, rules), rules, now)
 
@@ -240,14 +262,6 @@ def _stage_rows(rows: list[tuple[int, str, Column]]) -> Column:
     )
 
 
-def stage_counts() -> list[Column]:
-    """Rows of an evaluated frame after each post-deduplication stage, named by stage."""
-    out = [F.count(F.lit(1)).alias("deduplicated")]
-    for i in range(len(_RULE_FLAGS)):
-        out.append(_count_if(_all(_RULE_FLAGS[: i + 1])).alias(FUNNEL_STAGES[3 + i][1]))
-    return out
-
-
 def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, with_quality: bool = False) -> DataFrame:
     """Rows left after each cleaning stage (step, stage, rows), in rule order.
 
@@ -255,22 +269,12 @@ def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, with_q
     same aggregate pass.
     """
     raw = drop_wire_columns(raw)
-    head = raw.agg(
-        F.count(F.lit(1)).alias("input"), F.count("trip_id").alias("key_not_null")
-    ).select(
-        _stage_rows([(1, "input", F.col("input")), (2, "key_not_null", F.col("key_not_null"))])
+    head = raw.agg(F.count(F.lit(1)).alias("input"), F.count("trip_id").alias("key_not_null"))
+    stages = [(step, stage, F.col(stage)) for step, stage in FUNNEL_STAGES]
+    tail = stages[2:] + ([(11, "high_quality", F.col("high_quality"))] if with_quality else [])
+    return head.select(_stage_rows(stages[:2])).unionByName(
+        rule_counts(dedupe_by_key(raw), rules).select(_stage_rows(tail))
     )
-    ev = evaluate_rules(dedupe_by_key(raw), rules)
-    cumulative = [_count_if(_all(_RULE_FLAGS[: i + 1])).alias(f"s{i}") for i in range(len(_RULE_FLAGS))]
-    stages = [(3, "deduplicated", F.col("dedup"))] + [
-        (FUNNEL_STAGES[3 + i][0], FUNNEL_STAGES[3 + i][1], F.col(f"s{i}")) for i in range(len(_RULE_FLAGS))
-    ]
-    if with_quality:
-        quality = R.high_quality(F.col("trip_distance"), F.col("fare_amount"), rules)
-        cumulative.append(_count_if(passes_all_rules() & quality).alias("hq"))
-        stages.append((11, "high_quality", F.col("hq")))
-    tail = ev.agg(F.count(F.lit(1)).alias("dedup"), *cumulative).select(_stage_rows(stages))
-    return head.unionByName(tail)
 
 
 def rule_violations(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

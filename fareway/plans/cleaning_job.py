@@ -9,16 +9,20 @@ removal summary are reported from aggregates over the same plan.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.operators import cleaning, reports
 from fareway.rules import DEFAULT_RULES, CleaningRules
-from fareway.schema import CLEANED_COLUMNS
-from fareway.sources.tables import scan_parquet
+from fareway.plans.raw_trips import RAW_TABLE
+from fareway.session import fresh_dir
+from fareway.sources.tables import scan_parquet, table_path
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -47,33 +51,41 @@ def run_cleaning(
     rules: CleaningRules = DEFAULT_RULES,
     now: _dt.datetime | None = None,
 ) -> CleaningReport:
-    """Clean the raw table at `raw_path` into `out_path`; return the report.
-
-    The evaluated rows (every trip with its rule outcomes) are sorted by
-    trip_id and checkpointed once into the shared checkpoint folder.  Whether
-    any row survived is read from the checkpoint, which stops at the first
-    surviving row; the write then reads the checkpoint once, observing the rows
-    left after every rule as it filters, so the report costs no extra pass.
-    With no surviving row nothing is written and the old output stays.
+    """Clean the raw table at `raw_path` into `out_path`; log and return the report.
+
+    A first pass counts the rows left after every rule and settles the two
+    whole-table conditions.  Only if some row survives does a second pass filter,
+    sort by trip_id and replace the table; otherwise the old one stays.  Both
+    passes read the files that were listed when the job began.
     """
     raw = cleaning.drop_wire_columns(scan_parquet(spark, raw_path))
-    raw_counts = raw.agg(F.count(F.lit(1)).alias("input"), F.count("trip_id").alias("key_not_null"))
-    evaluated = cleaning.evaluate_rules(cleaning.dedupe_by_key(raw), rules)
-    staged = cleaning.with_outputs(evaluated, rules, now).orderBy("trip_id").checkpoint(eager=True)
-    passed = staged.filter(cleaning.passes_all_rules()).select(*CLEANED_COLUMNS)
-    if passed.isEmpty():
-        counts = staged.agg(*cleaning.stage_counts()).first().asDict()
-        written = False
-    else:
-        stages = Observation("stage_counts")
-        staged.observe(stages, *cleaning.stage_counts()).filter(cleaning.passes_all_rules()).select(
-            *CLEANED_COLUMNS
-        ).write.mode("overwrite").parquet(out_path)
-        counts = stages.get
-        written = True
-    counts.update(raw_counts.first().asDict())
+    deduped = cleaning.dedupe_by_key(raw)
+    counts = raw.agg(F.count(F.lit(1)).alias("input"), F.count("trip_id").alias("key_not_null")).first().asDict()
+    counts |= cleaning.rule_counts(deduped, rules).first().asDict()
     funnel = [(step, stage, int(counts[stage])) for step, stage in cleaning.FUNNEL_STAGES]
-    return CleaningReport(funnel, funnel[0][2], funnel[-1][2], written)
+    report = CleaningReport(funnel, funnel[0][2], funnel[-1][2], written=funnel[-1][2] > 0)
+    for _, stage, rows in funnel:
+        log.info("%s: %d rows left", stage, rows)
+    if report.written:
+        conditions = (F.lit(counts["time_rules"]), F.lit(counts["payment_rule"]))
+        cleaned = cleaning.finish_cleaned(cleaning.evaluate_rules(deduped, rules, conditions), rules, now)
+        cleaned.orderBy("trip_id").write.mode("overwrite").parquet(out_path)
+        log.info("removed %d of %d rows (%s%%)", report.removed_rows, report.original_rows, report.removal_pct)
+    else:
+        log.warning("no row passed every rule; %s stays as it was", out_path)
+    return report
+
+
+def cleaned_table(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
+    """Run the cleaning job into a new table and read it back; empty if no row survived."""
+    if run_cleaning(spark, raw_path, out_path).written:
+        return scan_parquet(spark, out_path)
+    return cleaning.clean_trips(scan_parquet(spark, raw_path)).limit(0)
+
+
+def clean_landed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job over the raw table that the stream landed; the table it wrote."""
+    return cleaned_table(spark, table_path(data_dir, RAW_TABLE), f"{fresh_dir(spark, 'clean')}/cleaned")
 
 
 def quality_report(spark: SparkSession, cleaned_path: str):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fareway.operators import messages
 from fareway.operators.cleaning import clean_trips
-from fareway.plans.cleaning_job import run_cleaning
+from fareway.plans.cleaning_job import cleaned_table
 from fareway.plans.publisher import latest_position, publish
 from fareway.schema import RAW_SCHEMA, SQL_COLUMNS
 from fareway.session import fresh_dir
@@ -228,7 +228,4 @@ def end_to_end_trips(
     landed = _landed(spark, raw)
     if landed.isEmpty():
         return clean_trips(landed)
-    report = run_cleaning(spark, raw, cleaned)
-    if not report.written:
-        return clean_trips(landed).limit(0)
-    return scan_parquet(spark, cleaned)
+    return cleaned_table(spark, raw, cleaned)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareway.operators import cleaning, reports
-from fareway.plans.cleaning_job import run_cleaning
+from fareway.plans.cleaning_job import clean_landed_trips, run_cleaning
 from fareway.schema import RAW_COLUMNS, RAW_SCHEMA
 
 T0 = dt.datetime(2025, 1, 1, 10, 0, 0)
@@ -251,3 +251,25 @@ def test_queries_on_an_empty_raw_table(spark, tmp_path):
     assert nulls == {"raw": False, "deduplicated": False}
     profile = {r["metric"]: r["value"] for r in raw_trips.profile_trips(spark, d).collect()}
     assert profile["rows"] == 0 and profile["max_fare"] is None and len(profile) == 35
+
+
+def test_tables_without_optional_columns(spark, edge_rows, tmp_path):
+    full = {r["trip_id"]: r for r in cleaning.clean_trips(edge_rows.withColumn("Airport_fee", F.lit(0.0))).collect()}
+    for absent in ("Airport_fee", "payment_type", "congestion_surcharge"):
+        raw = edge_rows.drop(absent)
+        out = cleaning.clean_trips(raw)
+        assert absent not in out.columns and len(out.columns) == 27
+        path = str(tmp_path / absent)
+        raw.write.parquet(path)
+        assert run_cleaning(spark, path, f"{path}-cleaned").cleaned_rows == out.count()
+        if absent == "Airport_fee":
+            totals = {r["trip_id"]: str(r["total_amount"]) for r in out.collect()}  # as text, where NaN equals NaN
+            assert totals == {k: str(r["total_amount"]) for k, r in full.items()}
+
+
+def test_cleaning_job_equals_the_lazy_cleaner(spark, odd, tmp_path):
+    written = clean_landed_trips(spark, odd).drop("processed_at")
+    lazy = cleaning.clean_trips(spark.read.parquet(f"{odd}/landed_trips.parquet")).drop("processed_at")
+    assert written.count() > 0 and written.exceptAll(lazy).isEmpty() and lazy.exceptAll(written).isEmpty()
+    spark.createDataFrame([_row(5, {"trip_distance": 0.0}, 1)], RAW_SCHEMA).write.parquet(str(tmp_path / "landed_trips.parquet"))
+    assert clean_landed_trips(spark, str(tmp_path)).collect() == []
