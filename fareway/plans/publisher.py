@@ -1,14 +1,11 @@
 """The resumable publisher: numbered source trips into the topic.
 
-Trips are published in trip_id order, in batches of `batch_size`.  Batches are
-grouped into commits of `batches_per_commit`; each commit is one Spark write of
-its messages, and only after that write succeeds is the saved position
-advanced to the last trip of the commit.  A crash therefore resends at most
-one commit (delivery is at least once) and never skips a trip.
-
-Trip numbers come from file positions, so a commit reads only the source
-files that overlap its number range: the per-file row counts are listed once,
-and each commit opens just those files.
+Trips are published in trip_id order: each task of a write gets a range of trip
+numbers and sends it in rising order.  A commit is one Spark write, by default
+of whole source files, so that each file is read once.  After it succeeds, the
+position log gets one entry for every delivered batch of `batch_size` trips.  A
+crash therefore resends at most one commit (delivery is at least once) and never
+skips a trip.
 
 The saved position is an append-only log of (last_trip_id, last_updated)
 rows; the position is its highest last_trip_id.  Appending never destroys the
@@ -18,16 +15,23 @@ previous position, so a crash while saving leaves the old one readable.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.operators.keying import MAX_BROADCAST_FILES, file_offsets
+from fareway.operators.keying import file_offsets, with_file_base
 from fareway.operators.publishing import encode_messages
 from fareway.schema import POSITION_SCHEMA
-from fareway.sources.tables import read_position, spread
-from fareway.sources.topic import PARTITIONS, SEGMENT_ROWS, TOPIC, write_messages
+from fareway.sources.tables import read_position
+from fareway.sources.topic import PARTITIONS, SEGMENT_ROWS, TOPIC, next_offset, write_messages
+
+# Most trips that one task encodes and sends; a commit gives every core as many.
+ROWS_PER_TASK = 1_000_000
+# Entries of the position log in one file.
+POSITIONS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -50,11 +54,16 @@ def current_position(spark: SparkSession, position_path: str | None) -> int:
     return 0 if top is None else int(top)
 
 
-def save_position(spark: SparkSession, position_path: str, last_trip_id: int, now: _dt.datetime | None = None) -> None:
+def save_positions(
+    spark: SparkSession, position_path: str, lo: int, hi: int, batch_size: int, now: _dt.datetime | None = None
+) -> None:
+    """Log the last trip of every batch delivered between trips lo+1 and hi."""
     stamp = (now or _dt.datetime.now()).strftime("%Y-%m-%d %H:%M:%S")
-    spark.createDataFrame([(int(last_trip_id), stamp)], POSITION_SCHEMA).coalesce(1).write.mode("append").parquet(
-        position_path
-    )
+    batches = -(-(hi - lo) // batch_size)
+    last = F.least(F.lit(lo) + (F.col("id") + 1) * batch_size, F.lit(hi)).cast("bigint")
+    spark.range(0, batches, 1, -(-batches // POSITIONS_PER_FILE)).select(
+        last.alias("last_trip_id"), F.lit(stamp).alias("last_updated")
+    ).write.mode("append").parquet(position_path)
 
 
 def latest_position(spark: SparkSession, position_path: str) -> DataFrame:
@@ -62,30 +71,44 @@ def latest_position(spark: SparkSession, position_path: str) -> DataFrame:
     return read_position(spark, position_path).orderBy(F.col("last_trip_id").desc(), F.col("last_updated").desc()).limit(1)
 
 
-def numbered_range(spark: SparkSession, offsets, lo: int, hi: int) -> DataFrame:
+def numbered_range(spark: SparkSession, offsets: list[tuple[str, int, int]], lo: int, hi: int) -> DataFrame:
     """Source rows numbered lo+1..hi, reading only the files that hold them."""
     files = [(f, b, n) for f, b, n in offsets if b < hi and b + n > lo]
-    scan = spark.read.parquet(*[f for f, _, _ in files])
-    bases = spark.createDataFrame([(f, b) for f, b, _ in files], "_file string, _base bigint")
-    cols = scan.columns
-    located = scan.select(
-        *cols, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    if len(files) <= MAX_BROADCAST_FILES:
-        bases = F.broadcast(bases)
-    numbered = located.join(bases, "_file").select(
-        (F.col("_base") + F.col("_row") + F.lit(1)).cast("bigint").alias("trip_id"), *cols
+    paths = [f for f, _, _ in files]
+    scan = spark.read.parquet(*paths)
+    bases = spark.createDataFrame(files, "_file string, _base bigint, _rows bigint")
+    numbered = with_file_base(scan, bases, paths).select(
+        (F.col("_base") + F.col("_row") + F.lit(1)).cast("bigint").alias("trip_id"), *scan.columns
     )
     return numbered.filter((F.col("trip_id") > F.lit(lo)) & (F.col("trip_id") <= F.lit(hi)))
 
 
+def in_trip_order(numbered: DataFrame, lo: int, hi: int, rows_per_task: int) -> DataFrame:
+    """Trips lo+1..hi dealt to tasks by range of trip_id, rising within each task.
+
+    The numbers have no gaps, so equal ranges are equal shares and need no sampling.
+    """
+    share = F.floor((F.col("trip_id") - F.lit(lo + 1)) / F.lit(rows_per_task)).cast("int")
+    return numbered.repartitionById(-(-(hi - lo) // rows_per_task), share).sortWithinPartitions("trip_id")
+
+
+def commit_ends(offsets: list[tuple[str, int, int]], lo: int, least_rows: int) -> Iterator[int]:
+    """Last trip of each commit past `lo`: whole files, at least `least_rows` trips if there are as many."""
+    total = sum(n for _, _, n in offsets)
+    for _, base, rows in offsets:
+        end = base + rows
+        if end > lo and (end - lo >= least_rows or end == total):
+            yield end
+            lo = end
+
+
 def publish(
     spark: SparkSession,
     source_path: str,
-    topic_dir: str,
+    target: str | Callable[[DataFrame], None],
     position_path: str,
     batch_size: int = 50,
-    batches_per_commit: int = 20_000,
+    batches_per_commit: int | None = None,
     max_commits: int | None = None,
     topic: str = TOPIC,
     partitions: int = PARTITIONS,
@@ -93,22 +116,38 @@ def publish(
 ) -> PublishResult:
     """Publish every source trip past the saved position; stop when none remain.
 
-    `max_commits` stops the run early, as an interrupted publisher would.
+    `target` is the folder of an offline topic, or a function that delivers a
+    frame of messages and returns once they are confirmed, such as
+    `partial(write_kafka, servers="...")`.  `batches_per_commit` confirms after so
+    many batches instead of after whole files, at the price of reading a file
+    once for each commit in it.  `max_commits` stops the run early, as an
+    interrupted publisher would.
     """
     offsets = file_table(spark, source_path)
     total = sum(n for _, _, n in offsets)
     start = current_position(spark, position_path)
-    step = batch_size * batches_per_commit
-    lo, commits, first = start, 0, None
-    while lo < total and (max_commits is None or commits < max_commits):
-        hi = min(lo + step, total)
-        # Spread the encoding, but never into more tasks than segments: a small
-        # commit stays one file instead of many tiny ones.
-        tasks = min(spark.sparkContext.defaultParallelism, -(-(hi - lo) // segment_rows))
-        messages = encode_messages(spread(numbered_range(spark, offsets, lo, hi), tasks))
-        write_messages(spark, messages, topic_dir, topic, partitions, segment_rows)
-        save_position(spark, position_path, hi)
-        first = lo + 1 if first is None else first
+    cores = spark.sparkContext.defaultParallelism
+    if batches_per_commit is None:
+        ends = commit_ends(offsets, start, cores * ROWS_PER_TASK)
+    else:
+        step = batch_size * batches_per_commit
+        ends = (min(lo + step, total) for lo in range(start, total, step))
+    if isinstance(target, str):
+        base = next_offset(spark, target)
+
+        def send(messages: DataFrame) -> None:
+            write_messages(spark, messages, target, topic, partitions, segment_rows, base)
+
+    else:
+        send = target
+    lo, commits = start, 0
+    for hi in islice(ends, max_commits):
+        # Whole segments for each task, at most ROWS_PER_TASK rows.
+        segments = -(-(hi - lo) // (cores * segment_rows))
+        rows_per_task = min(segments * segment_rows, max(ROWS_PER_TASK, segment_rows))
+        messages = encode_messages(in_trip_order(numbered_range(spark, offsets, lo, hi), lo, hi, rows_per_task))
+        send(messages)
+        save_positions(spark, position_path, lo, hi, batch_size)
         commits += 1
         lo = hi
-    return PublishResult(first, lo, commits, lo - start)
+    return PublishResult(start + 1 if commits else None, lo, commits, lo - start)

@@ -114,13 +114,16 @@ def write_messages(
     topic: str = TOPIC,
     partitions: int = PARTITIONS,
     segment_rows: int = SEGMENT_ROWS,
+    base: int | None = None,
 ) -> None:
     """Append keyed messages (trip_id, key, value) to the offline topic.
 
-    Offsets continue after the topic's current end and grow with trip_id, so a
-    key's messages are ordered by publish run and by trip number within a run.
+    Offsets continue after the topic's end and grow with trip_id, so a key's
+    messages are ordered by publish run and by trip number within a run.  A run
+    of several writes looks up the end (`next_offset`) once and passes it as `base`.
     """
-    base = next_offset(spark, topic_dir)
+    if base is None:
+        base = next_offset(spark, topic_dir)
     env = messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),

@@ -140,3 +140,44 @@ def test_end_to_end_equals_batch_chain(spark, odd):
     )
     batch = cleaning.clean_trips(cleaning.gate(to_raw_rows(published)))
     assert _key_rows(streamed, open_cols) == _key_rows(batch, open_cols)
+
+
+@pytest.mark.parametrize("cores", [1, 8])
+def test_segments_hold_rising_trip_ids(spark, sf0001, tmp_path, monkeypatch, cores):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    src, topic, pos = f"{sf0001}/trip_source.parquet", str(tmp_path / "topic"), str(tmp_path / "position")
+    total = publisher.publish(spark, src, topic, pos, segment_rows=100).last_trip_id
+    found = 0
+    for path in (tmp_path / "topic").glob("*.parquet"):
+        ids = [int(k) for k in pq.read_table(path, columns=["key"])["key"].to_pylist()]
+        assert ids == list(range(ids[0], ids[0] + len(ids))) and len(ids) <= 100
+        found += len(ids)
+    assert found == total == spark.read.parquet(src).count()
+    saved = sorted(r[0] for r in spark.read.parquet(pos).select("last_trip_id").collect())
+    assert saved == [*range(50, total, 50), total]
+
+
+def test_commits_take_whole_files_and_any_sender(spark, odd, tmp_path, monkeypatch):
+    src, pos = str(tmp_path / "source"), str(tmp_path / "position")
+    spark.read.parquet(f"{odd}/trip_source.parquet").repartition(4).write.parquet(src)
+    ends = [base + rows for _, base, rows in publisher.file_table(spark, src)]
+    monkeypatch.setattr(publisher, "ROWS_PER_TASK", 1)
+    sent = []
+
+    def deliver(messages):
+        if len(sent) == 2:
+            raise ConnectionError("made up for the test: the broker is gone")
+        sent.append([int(r["key"]) for r in messages.collect()])
+
+    with pytest.raises(ConnectionError):
+        publisher.publish(spark, src, deliver, pos)
+    assert [ids[-1] for ids in sent] == ends[:2] and publisher.current_position(spark, pos) == ends[1]
+    rest = []
+    publisher.publish(spark, src, lambda messages: rest.extend(int(r["key"]) for r in messages.collect()), pos)
+    assert sent[0] + sent[1] + rest == list(range(1, ends[-1] + 1))
+
+
+def test_numbering_without_broadcast_is_the_same(spark, odd, monkeypatch):
+    monkeypatch.setattr(keying, "BLOCK_ROWS", 70)
+    scan = spark.read.parquet(f"{odd}/trip_source.parquet")
+    assert _key_rows(keying.number_rows(scan, max_broadcast=0)) == _key_rows(keying.number_rows(scan))
