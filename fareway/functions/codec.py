@@ -45,6 +45,11 @@ def format_wire_time(ts: Column) -> Column:
     return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
+def utc_instant(ts: Column) -> Column:
+    """The instant at which clocks in UTC show the zoneless time `ts`."""
+    return parse_wire_time(format_wire_time(ts))
+
+
 def missing_as_null(c: Column) -> Column:
     """NaN and NULL both become NULL (a float field that has no value)."""
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)

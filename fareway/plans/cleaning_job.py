@@ -16,14 +16,18 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.operators import cleaning, reports
-from fareway.rules import DEFAULT_RULES, CleaningRules
+from fareway.functions.codec import utc_instant
+from fareway.operators import cleaning, keying, reports
 from fareway.plans.raw_trips import RAW_TABLE
+from fareway.rules import DEFAULT_RULES, CleaningRules
+from fareway.schema import DROPOFF_TEXT, PICKUP_TEXT
 from fareway.session import fresh_dir
 from fareway.sources.tables import scan_parquet, table_path
 
 log = logging.getLogger(__name__)
 
+ARCHIVE_TABLE = "trip_archive"
+
 
 @dataclass(frozen=True)
 class CleaningReport:
@@ -59,7 +63,17 @@ def run_cleaning(
     passes read the files that were listed when the job began.
     """
     raw = cleaning.drop_wire_columns(scan_parquet(spark, raw_path))
-    deduped = cleaning.dedupe_by_key(raw)
+    return write_cleaned(raw, cleaning.dedupe_by_key(raw), out_path, rules, now)
+
+
+def write_cleaned(
+    raw: DataFrame,
+    deduped: DataFrame,
+    out_path: str,
+    rules: CleaningRules = DEFAULT_RULES,
+    now: _dt.datetime | None = None,
+) -> CleaningReport:
+    """Apply the rules to `deduped`, the rows of `raw` with one for each trip_id."""
     counts = raw.agg(F.count(F.lit(1)).alias("input"), F.count("trip_id").alias("key_not_null")).first().asDict()
     counts |= cleaning.rule_counts(deduped, rules).first().asDict()
     funnel = [(step, stage, int(counts[stage])) for step, stage in cleaning.FUNNEL_STAGES]
@@ -88,6 +102,31 @@ def clean_landed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_table(spark, table_path(data_dir, RAW_TABLE), f"{fresh_dir(spark, 'clean')}/cleaned")
 
 
+def archive_rows(spark: SparkSession, archive_path: str) -> DataFrame:
+    """A monthly file in the raw table's layout, as far as it has the columns.
+
+    Trips are numbered by file position, so repeated rows are trips of their own.
+    The file's zoneless times are UTC, whatever the session's zone is.
+    """
+    numbered = keying.number_source(spark, archive_path)
+    times = {"pickup_ts": PICKUP_TEXT, "dropoff_ts": DROPOFF_TEXT}
+    return numbered.withColumns({new: utc_instant(F.col(old)) for new, old in times.items()}).drop(*times.values())
+
+
+def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An older monthly file cleaned into a table of its own, without the ingest gate.
+
+    Columns that such a file lacks stay absent: a missing charge adds nothing to the
+    total, and without payment types their rule is skipped.  Numbers are unique,
+    so nothing is shuffled to remove duplicates.
+    """
+    rows = archive_rows(spark, table_path(data_dir, ARCHIVE_TABLE))
+    out_path = f"{fresh_dir(spark, 'clean-archive')}/cleaned"
+    if write_cleaned(rows, rows, out_path).written:
+        return scan_parquet(spark, out_path)
+    return cleaning.finish_cleaned(cleaning.evaluate_rules(rows)).limit(0)
+
+
 def quality_report(spark: SparkSession, cleaned_path: str):
     """Quality distribution and descriptive metrics of a written cleaned table."""
     cleaned = scan_parquet(spark, cleaned_path)

@@ -8,10 +8,13 @@ before the shuffle, and a hot zone costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from fareway.functions.codec import missing_as_null
 from fareway.operators import cleaning, keying, messages
+from fareway.schema import DROPOFF_TEXT, PICKUP_TEXT
 from fareway.sources.tables import read_table, table_path
 
 LATE_AFTER_MINUTES = 60.0
@@ -138,3 +141,62 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("total_amount").alias("billed"),
         F.try_divide(F.sum("tip_amount"), F.sum("fare_amount")).alias("tip_rate"),
     )
+
+
+NO_BOROUGH = "Unknown"
+
+
+def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips, fares, mean distance and mean duration between boroughs.
+
+    Zones that the lookup lacks count as unknown.  Trips are summed for each pair
+    of zones first, so only one row per pair meets the lookup and a busy zone
+    costs a partial row in each task.
+    """
+    cleaned = cleaning.clean_trips(read_table(spark, data_dir, "landed_trips"))
+    measures = {"fares": "fare_amount", "miles": "trip_distance", "minutes": "trip_duration_minutes"}
+    flows = cleaned.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trips"), *[F.sum(c).alias(name) for name, c in measures.items()]
+    )
+    zones = read_table(spark, data_dir, "taxi_zones")
+    for zone, borough in (("PULocationID", "pickup_borough"), ("DOLocationID", "dropoff_borough")):
+        lookup = zones.select(F.col("LocationID").alias(zone), F.col("Borough").alias(borough))
+        flows = flows.join(lookup, zone, "left").fillna(NO_BOROUGH, [borough])
+    return flows.groupBy("pickup_borough", "dropoff_borough").agg(
+        F.sum("trips").alias("trips"),
+        F.sum("fares").alias("fares"),
+        (F.sum("miles") / F.sum("trips")).alias("mean_miles"),
+        (F.sum("minutes") / F.sum("trips")).alias("mean_minutes"),
+    )
+
+
+def reconcile_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that only the raw or only the relational table holds, or that differ.
+
+    Of the raw table the earliest message of a trip counts.  `differing` names the
+    columns that disagree.  NaN is a missing value, and the raw table's passenger
+    counts and rate codes are cut to whole numbers, as the relational table is typed.
+    Both sides are joined on trip_id, by which the raw rows are already dealt.
+    """
+    raw = cleaning.dedupe_by_key(read_table(spark, data_dir, "landed_trips"))
+    sql = read_table(spark, data_dir, "sql_trips")
+    partner = {"pickup_ts": PICKUP_TEXT, "dropoff_ts": DROPOFF_TEXT}
+    compared = [c for c in raw.columns if c != "trip_id" and partner.get(c, c) in sql.columns]
+
+    def value(df: DataFrame, name: str) -> Column:
+        c = F.col(name)
+        if df.schema[name].dataType == DoubleType():
+            c = missing_as_null(c)
+            if name in ("passenger_count", "RatecodeID"):
+                c = c - c % 1  # toward zero
+        return c
+
+    left = raw.select("trip_id", F.struct(*[value(raw, c).alias(c) for c in compared]).alias("raw"))
+    right = sql.select("trip_id", F.struct(*[value(sql, partner.get(c, c)).alias(c) for c in compared]).alias("sql"))
+    unlike = [F.when(~F.col(f"raw.{c}").eqNullSafe(F.col(f"sql.{c}")), F.lit(c)) for c in compared]
+    status = F.when(F.col("sql").isNull(), "raw_only").when(F.col("raw").isNull(), "sql_only").otherwise("differs")
+    found = left.join(right, "trip_id", "full").select("trip_id", status.alias("status"), F.array_compact(F.array(*unlike)).alias("differing"))
+    none = F.array().cast("array<string>")
+    return found.where((F.col("status") != "differs") | (F.size("differing") > 0)).withColumn(
+        "differing", F.when(F.col("status") == "differs", F.col("differing")).otherwise(none)
+    )
