@@ -31,6 +31,17 @@ from fareway.rules import DEFAULT_RULES, CleaningRules
 from fareway.schema import CLEANED_COLUMNS, TIME_TEXT_COLUMNS
 
 DEDUPE_ORDER = ("kafka_timestamp", "kafka_offset", "ingestion_time")
+# What the rules look at.  These break ties first, so a report that needs only the
+# first of them gets the same values without reading any other column.
+RULE_COLUMNS = (
+    "pickup_ts",
+    "dropoff_ts",
+    "trip_distance",
+    "fare_amount",
+    "PULocationID",
+    "DOLocationID",
+    "payment_type",
+)
 
 # Funnel stages in rule order: (step, stage name).
 FUNNEL_STAGES = [
@@ -69,16 +80,22 @@ def require_key(df: DataFrame, key: str = "trip_id") -> DataFrame:
     return df.filter(F.col(key).isNotNull())
 
 
+def rule_inputs(raw: DataFrame, columns: int = len(RULE_COLUMNS)) -> DataFrame:
+    """`raw` with only its key, its order and the first `columns` columns of the rules."""
+    return raw.select(*[c for c in ("trip_id", *DEDUPE_ORDER, *RULE_COLUMNS[:columns]) if c in raw.columns])
+
+
 def dedupe_by_key(df: DataFrame, key: str = "trip_id", order: Sequence[str] = DEDUPE_ORDER) -> DataFrame:
     """One row per non-NULL key: the lowest by `order` (NULLs first).
 
-    Rows that tie on `order` are told apart by their remaining columns, in
-    table order, so the survivor never depends on how the input was split.
+    Rows that tie on `order` are told apart by the columns of the rules, then by the
+    others in table order, so the survivor never depends on how the input was split.
     `row_number() = 1` lets Spark insert a per-partition group limit ahead of
     the shuffle, so a key repeated millions of times sends at most one row per
     map task across the network.
     """
-    ties = [c for c in df.columns if c != key and c not in order]
+    ties = [c for c in RULE_COLUMNS if c in df.columns]
+    ties += [c for c in df.columns if c != key and c not in order and c not in ties]
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in [*order, *ties]])
     return (
         require_key(df, key)
@@ -100,7 +117,6 @@ def _derived(t: Column, present: set[str], rules: CleaningRules) -> dict[str, Co
     # An absent part counts as 0; the congestion surcharge is summed signed.
     parts = [charges.get(c, F.col(c)) for c in rules.total_parts if c in present]
     out = {
-        "passenger_count": R.repair_passengers(F.col("passenger_count")),
         "pickup_ts": pickup,
         "dropoff_ts": dropoff,
         "trip_duration_minutes": minutes,
@@ -111,6 +127,8 @@ def _derived(t: Column, present: set[str], rules: CleaningRules) -> dict[str, Co
             F.lit(rules.default_mph)
         ),
     }
+    if "passenger_count" in present:
+        out["passenger_count"] = R.repair_passengers(F.col("passenger_count"))
     if "congestion_surcharge" in present:
         out["congestion_surcharge"] = R.repaired_charge(F.col("congestion_surcharge"))
     return out

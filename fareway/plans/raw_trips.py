@@ -22,6 +22,11 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_trips(_raw(spark, data_dir))
 
 
+def _rule_inputs(spark: SparkSession, data_dir: str, columns: int = len(cleaning.RULE_COLUMNS)) -> DataFrame:
+    """The raw table for reports that depend on the rules alone: fewer columns to read and shuffle."""
+    return cleaning.rule_inputs(_raw(spark, data_dir), columns)
+
+
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated, repaired, filtered and enriched trips (28 columns)."""
     return _cleaned(spark, data_dir)
@@ -33,7 +38,7 @@ def quality_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.quality_distribution(_cleaned(spark, data_dir))
+    return reports.quality_distribution(cleaning.clean_trips(_rule_inputs(spark, data_dir)))
 
 
 def cleaned_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +72,7 @@ def gate_landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.trip_metrics(_raw(spark, data_dir))
+    return cleaning.trip_metrics(_rule_inputs(spark, data_dir, 3))
 
 
 def recompute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +80,15 @@ def recompute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.rule_violations(_raw(spark, data_dir))
+    return cleaning.rule_violations(_rule_inputs(spark, data_dir))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.cleaning_funnel(_raw(spark, data_dir))
+    return cleaning.cleaning_funnel(_rule_inputs(spark, data_dir))
 
 
 def removal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
+    raw = _rule_inputs(spark, data_dir)
     return reports.removal_summary(raw, cleaning.clean_trips(raw))
 
 
@@ -99,7 +104,7 @@ def non_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timestamp_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.timestamp_null_check(_raw(spark, data_dir))
+    return reports.timestamp_null_check(_rule_inputs(spark, data_dir, 2))
 
 
 def profile_trips(spark: SparkSession, data_dir: str) -> DataFrame:

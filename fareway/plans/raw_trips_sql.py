@@ -8,17 +8,19 @@ are produced as NULL here.
 
 from __future__ import annotations
 
-# Columns of the raw table in table order; ties in the deduplication order are
-# broken by the remaining ones.
+# Columns of the raw table in table order.  Ties in the deduplication order are
+# broken by the columns of the rules, then by the remaining ones.
 _RAW_ORDER = [
     "trip_id", "VendorID", "passenger_count", "trip_distance", "RatecodeID", "store_and_fwd_flag",
     "PULocationID", "DOLocationID", "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount",
     "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee",
     "cbd_congestion_fee", "kafka_timestamp", "kafka_offset", "pickup_ts", "dropoff_ts", "ingestion_time",
 ]
-_DEDUPE_KEYS = ["kafka_timestamp", "kafka_offset", "ingestion_time"] + [
-    c for c in _RAW_ORDER if c not in ("trip_id", "kafka_timestamp", "kafka_offset", "ingestion_time")
+_FIRST_KEYS = [
+    "kafka_timestamp", "kafka_offset", "ingestion_time", "pickup_ts", "dropoff_ts", "trip_distance", "fare_amount",
+    "PULocationID", "DOLocationID", "payment_type",
 ]
+_DEDUPE_KEYS = _FIRST_KEYS + [c for c in _RAW_ORDER if c != "trip_id" and c not in _FIRST_KEYS]
 
 # Rows that survive deduplication: per trip_id the lowest by message time,
 # offset and ingestion time (NULLs first), ties broken by the other columns.

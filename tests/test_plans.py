@@ -1,5 +1,7 @@
 """Physical plans of the batch queries: built-in expressions only, no global sort of trips."""
 
+import re
+
 import pytest
 
 from fareway.plans import insights, messages, raw_trips, source
@@ -94,3 +96,11 @@ def test_hot_trip_is_limited_before_the_shuffle(spark):
     assert deduped.count() == 6001
     plan = spark._jvm.PythonSQLUtils.explainString(deduped._jdf.queryExecution(), "formatted")
     assert "Partial" in plan and "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize(("name", "columns"), [("quality_distribution", 11), ("timestamp_null_check", 6), ("trip_metrics", 7)])
+def test_narrow_reports_read_only_what_the_rules_need(spark, sf0001, name, columns):
+    query = getattr(raw_trips, name)(spark, sf0001)._jdf.queryExecution()
+    plan = spark._jvm.PythonSQLUtils.explainString(query, "formatted")
+    read = [int(n) for n in re.findall(r"Scan parquet.*\nOutput \[(\d+)\]", plan)]
+    assert read and max(read) <= columns
