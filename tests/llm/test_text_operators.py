@@ -184,6 +184,16 @@ def test_base_score_matches_plain_counts(odd_docs):
     assert sorted(r.base_score for r in score_texts(odd_docs).collect()) == pytest.approx(wanted)
 
 
+def test_end_is_counted_in_few_long_texts(spark):
+    texts = [" ".join(f"w{n}" for n in range(300)) + f" w{k} " + " ".join(f"w{n}" for n in range(300)) for k in range(2)]
+    tokens = [[*t.encode().split(), b""] for t in [*texts, texts[-1]]]
+    counts = Counter(w for words in tokens for w in words)
+    total, types = sum(counts.values()), len(counts)
+    wanted = sorted(sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (types + 1))) for w in words) for words in tokens)
+    rows = score_texts(table(spark, texts)).collect()
+    assert sorted(r.base_score for r in rows) == pytest.approx(wanted, rel=1e-9)
+
+
 def test_segments_match_brute_force():
     rng = np.random.default_rng(5)
     for _ in range(50):
