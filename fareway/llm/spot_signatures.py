@@ -2,13 +2,16 @@
 
 Anchors are very common words.  Each one, with the next content words behind it
 (other common words are passed over), forms a signature; the start of a text is
-an anchor too.  A fingerprint is the set of a text's signatures.  Two sets can
+an anchor too.  In long stretches without anchors, such as tables, lists or other
+languages, every two neighbouring words form one.  A fingerprint is the set of a text's signatures.  Two sets can
 only be as alike as their lengths are, so a comparison looks at the lengths
 first and at the signatures only if these can reach the wanted likeness.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,24 +27,44 @@ COMMON = (
     "los las del y es por con no para su se una lo"
 ).split()
 CHAIN_WORDS = 2
+#: So many words without an anchor are a stretch of their own.
+STRETCH_WORDS = 30
 LEAST_LIKENESS = 0.01
 START = "^"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def signatures(text: Column, chain_words: int = CHAIN_WORDS) -> Column:
     """The sorted set of a text's signatures as 32-bit hashes.
 
-    A text too short for any has one signature, of all its words, so that equal
-    texts are always alike and empty texts are alike among themselves.
+    A text with no anchor but its start is one stretch, however short.  A text too
+    short for any has one signature, of all its words, so that equal texts are
+    always alike and empty texts are alike among themselves.
     """
     anchor = "|".join([r"\^", *ANCHORS])
     common = rf"(?: (?:{'|'.join(ANCHORS + COMMON)})(?= ))*+"
     chain = rf" (?=((?:{anchor})(?= )(?:{common} [^ ]++){{{chain_words}}}))"
     words = F.concat(F.lit(f" {START} "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    line = F.regexp_replace(words, "  +", " ")
     skipped = rf" (?:{'|'.join(ANCHORS + COMMON)})(?= )"
-    spots = F.transform(F.regexp_extract_all(line, F.lit(chain), F.lit(1)), lambda s: F.hash(F.regexp_replace(s, skipped, "")))
-    return F.when(F.size(spots) > 0, F.array_sort(F.array_distinct(spots))).otherwise(F.array(F.hash(line)))
+
+    def spots(line: Column) -> Column:
+        return F.transform(F.regexp_extract_all(line, F.lit(chain), F.lit(1)), lambda s: F.hash(F.regexp_replace(s, skipped, "")))
+
+    def pairs(line: Column, found: Column) -> Column:
+        between = F.split(line, rf" (?:{'|'.join(ANCHORS)})(?= )")
+        long = F.filter(between, lambda s: (F.length(s) >= 2 * STRETCH_WORDS) & s.rlike(rf"^(?: [^ ]++){{{STRETCH_WORDS}}}"))
+        stretches = F.when(F.size(found) > 1, long).otherwise(F.array(line))
+        return F.flatten(F.transform(stretches, lambda s: F.transform(F.regexp_extract_all(s, F.lit(" (?=([^ ]++ [^ ]++))"), F.lit(1)), lambda p: F.hash(p))))
+
+    def whole(line: Column) -> Column:
+        found = _once(spots(line), lambda s: F.concat(s, pairs(line, s)))
+        return _once(found, lambda f: F.when(F.size(f) > 0, F.array_sort(F.array_distinct(f))).otherwise(F.array(F.hash(line))))
+
+    return _once(F.regexp_replace(words, "  +", " "), whole)
 
 
 def fingerprint(found: Column) -> Column:

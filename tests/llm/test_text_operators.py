@@ -26,7 +26,7 @@ from fareway.llm.packing import pack_documents, plan_sequences
 from fareway.llm.queries import exact_copies
 from fareway.llm.secret_scan import BASE_RULES, REDACTED, find_secrets, redact_secrets
 from fareway.llm.simhash import fingerprint, near_duplicates
-from fareway.llm.spot_signatures import edit_texts, likeness
+from fareway.llm.spot_signatures import edit_texts, likeness, signatures
 from fareway.llm.toxicity import score_toxicity, segments
 
 SCHEMA = "doc_id long, text string, lang string, row long, score double"  # the last two clash with results
@@ -219,6 +219,16 @@ def test_edited_texts_and_likeness(odd_docs):
     assert next(r.edited for r in rows if r.doc_id == 5) == text[: len(text) - len(text) // 3] + after[: len(text) // 3]
 
 
+def test_every_part_of_a_text_without_anchors_counts(spark):
+    same = [f"item{n}" for n in range(40)]
+    lists = [" ".join([*same, *(f"{side}{n}" for n in range(40))]) for side in ("left", "right")]
+    prose = " ".join(WORDS * 3)
+    pairs = [(*lists, 0.2, 0.6), (f"{prose} {lists[0]}", f"{prose} {lists[1]}", 0.2, 0.7), ("red green blue", "red green black", 0.1, 0.9)]
+    rows = spark.createDataFrame(pairs, "a string, b string, low double, high double")
+    found = rows.select(likeness(signatures(rows.a), signatures(rows.b)).alias("alike"), "low", "high").collect()
+    assert all(r.low < r.alike < r.high for r in found), found
+
+
 def test_archive_round_trip_and_damage():
     out = io.BytesIO()
     samples = [f"<p>{w} {n}</p>".encode() * 20 for n in range(60) for w in WORDS]
