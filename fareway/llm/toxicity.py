@@ -27,6 +27,7 @@ from fareway.llm.frames import highest, numbered, settled, text_slices, with_col
 
 LABELLED_DOCS = 40_000
 VOCABULARY = 50_000
+STEPS = 4096
 WORD_COST = 0.1
 ERRORS = 3.5
 BEGINNINGS = (4, 5, 6, 7)
@@ -192,7 +193,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, labelled_docs: int = LABE
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     mixed = F.xxhash64(F.col("doc_id").cast("long"))
     teaches = F.pmod(mixed, F.lit(2)) == 0
-    sample = highest(known, F.pmod(F.shiftright(mixed, 1), F.lit(4096)), labelled_docs).withColumn("teaches", teaches)
+    # However many labels there are, a step holds a small part of the sample, and twice the sample is looked at.
+    steps = STEPS * max(1, -(-known.count() // labelled_docs))
+    step = F.pmod(F.shiftright(mixed, 1), F.lit(steps).cast("long"))
+    sample = highest(known.where(step >= steps - 2 * STEPS), step, labelled_docs).withColumn("teaches", teaches)
     texts = settled(docs.join(F.broadcast(sample), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"), "teaches"))
     teachers = texts.where("teaches").select("text", "toxic")
 

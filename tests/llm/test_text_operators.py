@@ -27,7 +27,7 @@ from fareway.llm.queries import exact_copies
 from fareway.llm.secret_scan import BASE_RULES, REDACTED, find_secrets, redact_secrets
 from fareway.llm.simhash import fingerprint, near_duplicates
 from fareway.llm.spot_signatures import edit_texts, likeness, signatures
-from fareway.llm.toxicity import score_toxicity, segments
+from fareway.llm.toxicity import learn_toxicity, score_toxicity, segments
 
 SCHEMA = "doc_id long, text string, lang string, row long, score double"  # the last two clash with results
 WORDS = "the river of stone and old bridges is near a quiet town where people trade wool for salt".split()
@@ -212,6 +212,12 @@ def test_toxic_words_are_learned(spark):
     assert all((r.score >= 0.5) == (r.doc_id % 3 == 0) for r in rows if r.doc_id is not None)
 
 
+def test_toxic_words_are_learned_from_many_labels(spark):
+    docs = spark.range(2_000_000).selectExpr("id AS doc_id", "concat('the river of stone', if(id % 3 = 0, ' blorf and zorp', ' is old')) AS text")
+    model = learn_toxicity(docs, docs.selectExpr("doc_id", "cast(doc_id % 3 = 0 AS int) AS toxic"), labelled_docs=240)
+    assert model.probability(model.evidence("a town of blorf and zorp")) > 0.5 > model.probability(model.evidence("a town of stone"))
+
+
 def test_edited_texts_and_likeness(odd_docs):
     rows = edit_texts(odd_docs).select("doc_id", "edited", "n_chars", likeness("found", "found").alias("same")).collect()
     assert all(r.same == 1.0 for r in rows)
