@@ -26,13 +26,17 @@ REDACTED = "[redacted]"
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: matches whose `group` has at least `shortest` characters."""
+    """A kind of secret: matches whose `group` has at least `shortest` characters.
+
+    A match goes on over what `rest` finds right behind it.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     shortest: int = 0
     flags: int = re.ASCII
+    rest: str = ""
     query: frozenset[Clause] = field(init=False)
 
     def __post_init__(self):
@@ -41,7 +45,7 @@ class Rule:
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         for match in re.finditer(self.pattern, text, self.flags):
             if match.end(self.group) - match.start(self.group) >= self.shortest:
-                yield match.span()
+                yield match.start(), re.compile(self.rest, self.flags).match(text, match.end()).end() if self.rest else match.end()
 
 
 BASE_RULES = (
@@ -55,9 +59,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", shortest=16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+#: From a key's heading to its last line; without one, over its headers and lines of base64.
+KEY_BODY = r"""(?x)
+    (?:[^-]++|-(?!----BEGIN[ ]|----END[ ][A-Z ]{0,30}PRIVATE[ ]KEY-----))*+-----END[ ][A-Z ]{0,30}PRIVATE[ ]KEY-----
+    |(?:\s*\n(?:Proc-Type|DEK-Info):[^\n]*)*
+     (?:(?:(?:\s|\\[nr]|["',>])*+[A-Za-z0-9+/=]{20,}+)+
+        (?:(?:\s|\\[nr]|["',>])++[A-Za-z0-9+/=]++(?=["'\\]|[^\S\n]*(?:\n|\Z)))?
+     |(?:\s|\\[nr]|["',>])++[A-Za-z0-9+/=]++\s*\Z)?
+"""
 #: Keys and tokens with a fixed beginning.
 MARKED_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", rest=KEY_BODY),
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),

@@ -145,6 +145,23 @@ def test_secrets_match_plain_search(spark):
     assert cleaned[1] == f"x {REDACTED} {REDACTED}" and cleaned[3] == texts[3]
 
 
+def test_whole_keys_are_replaced(spark):
+    # Made up for this test: the lines only look like a key.
+    head, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = "\n".join(["Proc-Type: 4,ENCRYPTED", "", *["MadeUp+/" * 8] * 3, "Short9=="])
+    texts = [f"a\n{head}\n{lines}\n{end}\nb", f"a\n{head}\n{lines}\nb c d", f"a {head} b c", f"a\n{head}\nMadeUp", f"a {head} b {head}\n{lines}\n{end} c"]
+    cleaned = [r.text for r in redact_secrets(table(spark, texts).where("doc_id IS NOT NULL")).orderBy("doc_id").collect()]
+    assert cleaned == [f"a\n{REDACTED}\nb", f"a\n{REDACTED}\nb c d", f"a {REDACTED} b c", f"a\n{REDACTED}"]
+    assert redact_secrets(table(spark, texts[4:])).first().text == f"a {REDACTED} b {REDACTED} c"
+
+
+def test_documents_stay_where_no_language_is_named(spark, tmp_path):
+    table(spark, ODD_TEXTS, lang=None).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    kept = keep_known_languages(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == sorted([*ODD_TEXTS[3:], ODD_TEXTS[-1]])
+
+
 def test_languages_of_held_out_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     found = identify_languages(docs, training=docs.doc_id % 2 == 0).join(docs.where("doc_id % 2 = 1 AND lang IS NOT NULL"), "doc_id")
