@@ -10,11 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareway.llm.exact_dedup import drop_copies
 from fareway.llm.frames import keep_rows
-from fareway.llm.language_id import UNKNOWN, identify_languages
+from fareway.llm.language_id import identify_languages
 from fareway.llm.packing import pack_documents
 from fareway.llm.secret_scan import redact_secrets
 from fareway.llm.simhash import drop_near_duplicates
@@ -25,8 +24,11 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a language (no text or no letters) go."""
-    return keep_rows(docs, identify_languages(docs).where(F.col("lang_pred") != UNKNOWN))
+    """Documents that can't have a language (no text or no letters) go.
+
+    The others stay, also where no document names its language to learn from.
+    """
+    return keep_rows(docs, identify_languages(docs).where("has_letters"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

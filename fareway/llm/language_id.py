@@ -95,25 +95,26 @@ class Classifier:
         for k, lang in enumerate(self.langs):
             self.ranks[np.searchsorted(self.grams, profiles[lang]), k] = np.arange(len(profiles[lang]))
 
-    def __call__(self, text: str | None) -> tuple[str, float]:
-        """The language (ties: first by name) and 1 for an equal list down to 0.
+    def __call__(self, text: str | None) -> tuple[str, float, bool]:
+        """The language (ties: first by name), 1 for an equal list down to 0, and whether there are letters.
 
         `und` and 0 for a null text, one without letters, or no profiles.
         """
         grams = ranked(ngrams(text or ""), self.size)
-        if not self.langs or not (grams > 0).any():
-            return UNKNOWN, 0.0
+        letters = bool((grams > 0).any())
+        if not self.langs or not letters:
+            return UNKNOWN, 0.0, letters
         at = np.searchsorted(self.grams, grams)
         known = self.grams[np.minimum(at, len(self.grams) - 1)] == grams
         ranks = self.ranks[np.where(known, at, len(self.grams))]
         off = np.where(ranks < 0, self.size, np.abs(ranks - np.arange(len(grams))[:, None]))
         distance = off.sum(axis=0)
         best = int(distance.argmin())
-        return self.langs[best], float(1 - distance[best] / (self.size * len(grams)))
+        return self.langs[best], float(1 - distance[best] / (self.size * len(grams))), letters
 
 
 def identify_languages(docs: DataFrame, training: Column | None = None, size: int = PROFILE_SIZE) -> DataFrame:
-    """`row`, `doc_id`, `lang_pred` and `score` for every document.
+    """`row`, `doc_id`, `lang_pred`, `score` and `has_letters` for every document.
 
     Profiles are learned from `text` and `lang` of the rows for which `training`
     holds (all by default); a prediction sees the text alone.  Repeated rows are
@@ -126,7 +127,11 @@ def identify_languages(docs: DataFrame, training: Column | None = None, size: in
             found = [classify(t) for t in batch.column("text").to_pylist()]
             yield with_columns(
                 batch,
-                {"lang_pred": pa.array([f[0] for f in found], pa.string()), "score": pa.array([f[1] for f in found], pa.float64())},
+                {
+                    "lang_pred": pa.array([f[0] for f in found], pa.string()),
+                    "score": pa.array([f[1] for f in found], pa.float64()),
+                    "has_letters": pa.array([f[2] for f in found], pa.bool_()),
+                },
             )
 
-    return numbered(docs).mapInArrow(predict, "row long, doc_id long, lang_pred string, score double")
+    return numbered(docs).mapInArrow(predict, "row long, doc_id long, lang_pred string, score double, has_letters boolean")

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from fareway.llm import warc
 from fareway.llm.byte_bpe import Codec, build_lexicon, encode_documents
 from fareway.llm.exact_dedup import drop_copies, find_copies
