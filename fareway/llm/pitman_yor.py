@@ -1,10 +1,8 @@
-"""Hierarchical Pitman-Yor smoothing of dense count tables.
+"""Seating customers in the restaurants of a hierarchical Pitman-Yor model.
 
-Every context is a restaurant whose customers are the symbols seen after it.  A
-customer who opens a new table sends one customer to the parent restaurant, the
-same context without its oldest symbol, so contexts that end alike share what
-they know.  Seatings are drawn by Gibbs sweeps over whole restaurants, and the
-predictive probabilities of the later sweeps are averaged.
+Every context is a restaurant whose customers are the words seen after it.  A
+customer who opens a new table sends one customer to the parent restaurant, so
+contexts share what they know of a word.
 """
 
 from __future__ import annotations
@@ -13,51 +11,24 @@ import numpy as np
 
 DISCOUNT = 0.75
 STRENGTH = 1.0
-SWEEPS = 8
-DISCARDED = 3
 
 
-def seat(counts: np.ndarray, opening: np.ndarray, rng: np.random.Generator, discount: float = DISCOUNT) -> np.ndarray:
-    """Tables for each dish of each restaurant, drawn for `counts` customers.
+def seat(counts: np.ndarray, opening: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
+    """The expected number of tables for each dish with `counts` customers (1 at least).
 
     `opening` is the weight with which a customer opens a table of that dish,
     against one less `discount` per table for those seated before.  Customers
     come one by one at first and then in groups of a quarter of those seated.
     """
-    tables = (counts > 0).astype(np.float64)
+    tables = np.ones(len(counts))
     at = np.flatnonzero(counts > 1)
-    left, weight = counts.ravel()[at] - 1, np.broadcast_to(opening, counts.shape).ravel()[at]
+    left, weight = counts[at] - 1.0, np.broadcast_to(opening, counts.shape)[at]
     seated, open_ = np.ones(len(at)), np.ones(len(at))
     while len(at):
         group = np.minimum(np.maximum(np.floor(seated / 4), 1), left)
-        open_ += rng.binomial(group.astype(np.int64), weight / (weight + seated - discount * open_))
+        open_ += group * weight / (weight + seated - discount * open_)
         seated, left = seated + group, left - group
         done = left <= 0
-        tables.ravel()[at[done]] = open_[done]
+        tables[at[done]] = open_[done]
         at, left, weight, seated, open_ = (x[~done] for x in (at, left, weight, seated, open_))
     return tables
-
-
-def smooth(counts: np.ndarray, sweeps: int = SWEEPS, seed: int = 0) -> np.ndarray:
-    """P(last axis | the axes before) from counts, averaged over seatings."""
-    rng = np.random.default_rng(seed)
-    size, levels = counts.shape[-1], counts.ndim
-    probability = [np.full((size,) * k, 1 / size) for k in range(1, levels + 1)]  # by number of axes
-    opened = [np.ones((size,) * k + (1,)) for k in range(levels)]
-    mean = np.zeros(counts.shape)
-    for sweep in range(sweeps):
-        customers, seen = counts.astype(np.float64), []
-        for k in reversed(range(levels)):
-            parent = probability[k - 1] if k else np.full(size, 1 / size)
-            tables = seat(customers, (STRENGTH + DISCOUNT * opened[k]) * parent, rng)
-            opened[k] = tables.sum(axis=-1, keepdims=True)
-            seen.append((customers, tables))
-            customers = tables.sum(axis=0) if k else tables
-        parent = np.full(size, 1 / size)
-        for k, (customers, tables) in enumerate(reversed(seen)):
-            spare = STRENGTH + DISCOUNT * opened[k]
-            parent = (customers - DISCOUNT * tables + spare * parent) / (STRENGTH + customers.sum(axis=-1, keepdims=True))
-            probability[k] = parent
-        if sweep >= DISCARDED:
-            mean += parent
-    return mean / max(sweeps - DISCARDED, 1)

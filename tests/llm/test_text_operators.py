@@ -13,6 +13,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
@@ -212,6 +213,15 @@ def test_end_is_counted_in_few_long_texts(spark):
     assert sorted(r.base_score for r in rows) == pytest.approx(wanted, rel=1e-9)
 
 
+def test_rare_words_foretell_the_next_word(spark):
+    known = [" ".join(f"key{k} value{k}" for k in range(n, n + 400)) for n in (0, 100)]
+    asked = ["key150 value150", "key150 value160", "key150 neverseen"]
+    rows = score_texts(table(spark, [*known, *asked]), training=F.length("text") > 100).where("n_tokens = 3").collect()
+    right, wrong, unknown = (next(r for r in rows if r.doc_id == k or k == 4 and r.doc_id is None) for k in (2, 3, 4))
+    assert right.score > wrong.score + 1 and right.base_score == pytest.approx(wrong.base_score)
+    assert (right.n_known, wrong.n_known, unknown.n_known) == (3, 3, 2)
+
+
 def test_segments_match_brute_force():
     rng = np.random.default_rng(5)
     for _ in range(50):
