@@ -13,10 +13,13 @@ from fareway.llm.byte_bpe import encode_documents
 from fareway.llm.exact_dedup import find_copies
 from fareway.llm.language_id import identify_languages
 from fareway.llm.language_model import score_texts
+from fareway.llm.lexical_search import search_documents
+from fareway.llm.license_scan import scan_licenses
 from fareway.llm.packing import pack_documents
 from fareway.llm.secret_scan import find_secrets
 from fareway.llm.simhash import near_duplicates
 from fareway.llm.spot_signatures import edit_texts, fingerprint, likeness
+from fareway.llm.token_alignment import align_tokenizers
 from fareway.llm.toxicity import score_toxicity
 from fareway.llm.warc import archive_pages
 from fareway.sources.tables import read_table
@@ -92,3 +95,18 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under the corpus's language model; one fold of ten is held out."""
     found = score_texts(read_table(spark, data_dir, "documents"), training=fold(10) != 0)
     return found.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and a piece model line up in each document."""
+    return align_tokenizers(read_table(spark, data_dir, "documents")).drop("row")
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).drop("row")

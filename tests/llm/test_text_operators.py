@@ -24,11 +24,13 @@ from fareway.llm.exact_dedup_sql import EXACT_COPIES_SQL
 from fareway.llm.gray_index import Forest, gray_rank, link_near
 from fareway.llm.language_id import identify_languages
 from fareway.llm.language_model import score_texts
+from fareway.llm.license_scan import scan_licenses
 from fareway.llm.packing import pack_documents, plan_sequences
 from fareway.llm.queries import exact_copies
 from fareway.llm.secret_scan import BASE_RULES, REDACTED, find_secrets, redact_secrets
 from fareway.llm.simhash import fingerprint, near_duplicates
 from fareway.llm.spot_signatures import edit_texts, likeness, signatures
+from fareway.llm.token_alignment import align_tokenizers
 from fareway.llm.toxicity import learn_toxicity, score_toxicity, segments
 
 SCHEMA = "doc_id long, text string, lang string, row long, score double"  # the last two clash with results
@@ -72,6 +74,8 @@ OPERATORS = [
     encode_documents,
     score_texts,
     edit_texts,
+    scan_licenses,
+    align_tokenizers,
     lambda d: score_toxicity(d, d.selectExpr("doc_id", "cast(doc_id % 2 AS int) AS toxic")),
 ]
 
