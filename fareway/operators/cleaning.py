@@ -57,6 +57,11 @@ FUNNEL_STAGES = [
     (10, "payment_present"),
 ]
 
+# Stages of the rules that look at one row alone.
+_ROW_RULES = [stage for _, stage in FUNNEL_STAGES[3:-1]]
+# Whether the time rules apply, by the ending of the columns counted for that case.
+_OUTCOMES = {"_timed": True, "_untimed": False}
+
 # Rule outcome columns added by evaluate_rules, in rule order.
 _RULE_FLAGS = [
     "_ok_duration",
@@ -150,38 +155,42 @@ def _row_flags(t: Column, v: dict[str, Column], rules: CleaningRules) -> dict[st
     }
 
 
-def rule_counts(deduped: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """One row: the two whole-table conditions and the rows left after every stage.
+def rule_totals(deduped: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """One row of counts over deduplicated rows, from which `settle_rules` tells what holds.
 
-    `time_rules`: some deduplicated row has both times.  `payment_rule`: some row
-    passing every earlier rule has a payment type.  The columns named like the
-    funnel stages, and `high_quality`, count rows.  What passes depends on the
-    first condition, so both outcomes are counted in the same pass and the
-    matching one is kept: the deduplicated rows are read once.
+    What passes depends on whether any row has both times, so both outcomes are counted
+    in the same pass.  The counts of two sets of trips add up to those of both.
     """
     present = set(deduped.columns)
     paid = F.col("payment_type").isNotNull() if "payment_type" in present else F.lit(False)
-    outcomes = {"_timed": F.lit(True), "_untimed": F.lit(False)}
-    row_rules = [stage for _, stage in FUNNEL_STAGES[3:-1]]
     checks = {"_both": F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull(), "_paid": paid}
-    for suffix, t in outcomes.items():
-        derived = _derived(t, present, rules)
-        flags = _row_flags(t, derived, rules).values()
-        checks |= {stage + suffix: flag for stage, flag in zip(row_rules, flags, strict=True)}
+    for suffix, t in _OUTCOMES.items():
+        derived = _derived(F.lit(t), present, rules)
+        flags = _row_flags(F.lit(t), derived, rules).values()
+        checks |= {stage + suffix: flag for stage, flag in zip(_ROW_RULES, flags, strict=True)}
         checks["_fine" + suffix] = R.high_quality(F.col("trip_distance"), derived["fare_amount"], rules)
 
     counts = {"deduplicated": F.count(F.lit(1)), "_both": _count_if(F.col("_both"))}
-    for suffix in outcomes:
-        for n, stage in enumerate(row_rules, 1):
-            counts[stage + suffix] = _count_if(_all([s + suffix for s in row_rules[:n]]))
-        passed = _all([s + suffix for s in row_rules])
+    for suffix in _OUTCOMES:
+        for n, stage in enumerate(_ROW_RULES, 1):
+            counts[stage + suffix] = _count_if(_all([s + suffix for s in _ROW_RULES[:n]]))
+        passed = _all([s + suffix for s in _ROW_RULES])
         counts["_paid" + suffix] = _count_if(passed & F.col("_paid"))
         counts["_fine" + suffix] = _count_if(passed & F.col("_fine" + suffix))
         counts["_paid_fine" + suffix] = _count_if(passed & F.col("_paid") & F.col("_fine" + suffix))
-    totals = deduped.select(*[c.alias(name) for name, c in checks.items()]).agg(
+    return deduped.select(*[c.alias(name) for name, c in checks.items()]).agg(
         *[c.alias(name) for name, c in counts.items()]
     )
 
+
+def settle_rules(totals: DataFrame) -> DataFrame:
+    """One row: the two whole-table conditions and the rows left after every stage.
+
+    `time_rules`: some deduplicated row has both times.  `payment_rule`: some row
+    passing every earlier rule has a payment type.  The columns named like the
+    funnel stages, and `high_quality`, count rows.
+    """
+
     def kept(name: str) -> Column:
         return F.when(F.col("_both") > 0, F.col(name + "_timed")).otherwise(F.col(name + "_untimed"))
 
@@ -190,12 +199,17 @@ def rule_counts(deduped: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
         (F.col("_both") > 0).alias("time_rules"),
         any_paid.alias("payment_rule"),
         "deduplicated",
-        *[kept(stage).alias(stage) for stage in row_rules],
-        F.when(any_paid, kept("_paid")).otherwise(kept(row_rules[-1])).alias(FUNNEL_STAGES[-1][1]),
+        *[kept(stage).alias(stage) for stage in _ROW_RULES],
+        F.when(any_paid, kept("_paid")).otherwise(kept(_ROW_RULES[-1])).alias(FUNNEL_STAGES[-1][1]),
         F.when(any_paid, kept("_paid_fine")).otherwise(kept("_fine")).alias("high_quality"),
     )
 
 
+def rule_counts(deduped: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The conditions and counts of `settle_rules` for `deduped`, which is read once."""
+    return settle_rules(rule_totals(deduped, rules))
+
+
 def evaluate_rules(
     deduped: DataFrame, rules: CleaningRules = DEFAULT_RULES, conditions: tuple[Column, Column] | None = None
 ) -> DataFrame:

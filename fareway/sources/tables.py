@@ -1,4 +1,4 @@
-"""Parquet tables: reading with the stored schema and guarded overwrites."""
+"""Parquet tables: reading with the stored schema, and spreading narrow ones."""
 
 from __future__ import annotations
 
@@ -12,9 +12,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
+def scan_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     """Read a table with the schema stored in its footers (no inference)."""
-    return spark.read.parquet(path)
+    return spark.read.parquet(*paths)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,21 +35,6 @@ def read_position(spark: SparkSession, path: str | None) -> DataFrame:
     return spark.read.parquet(path).select("last_trip_id", "last_updated")
 
 
-def write_if_not_empty(df: DataFrame, path: str) -> int:
-    """Replace the table at `path` only when `df` has rows; return the row count.
-
-    The frame is first materialised with a reliable checkpoint in the shared
-    checkpoint folder, so the emptiness test and the write read the same rows
-    without recomputing the lineage, and a lost executor does not force the
-    upstream shuffles to run again.  With no rows the old output is untouched.
-    """
-    staged = df.checkpoint(eager=True)
-    rows = staged.count()
-    if rows > 0:
-        staged.write.mode("overwrite").parquet(path)
-    return rows
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a narrowly split input over the cluster before costly per-row work.
 

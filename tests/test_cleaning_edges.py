@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareway.operators import cleaning, reports
-from fareway.plans.cleaning_job import clean_landed_trips, run_cleaning
+from fareway.plans.cleaning_job import clean_landed_trips, read_cleaned, run_cleaning
 from fareway.schema import RAW_COLUMNS, RAW_SCHEMA
 
 T0 = dt.datetime(2025, 1, 1, 10, 0, 0)
@@ -182,7 +182,7 @@ def test_empty_result_keeps_old_output(spark, tmp_path):
     spark.createDataFrame([_row(5, {"trip_distance": 0.0}, 1)], RAW_SCHEMA).write.parquet(bad_dir)
     second = run_cleaning(spark, bad_dir, out_dir)
     assert not second.written and second.cleaned_rows == 0 and second.removal_pct is None
-    assert [r["trip_id"] for r in spark.read.parquet(out_dir).collect()] == [1]
+    assert [r["trip_id"] for r in read_cleaned(spark, out_dir).collect()] == [1]
 
 
 def test_removal_summary_law(edge_rows):
@@ -209,7 +209,7 @@ def test_job_report_matches_funnel(spark, sf001, tmp_path):
         for r in cleaning.cleaning_funnel(spark.read.parquet(raw_path)).orderBy("step").collect()
     ]
     assert report.funnel == funnel
-    written = spark.read.parquet(str(tmp_path / "cleaned"))
+    written = read_cleaned(spark, str(tmp_path / "cleaned"))
     assert written.count() == report.cleaned_rows == funnel[-1][2]
     ids = [r[0] for r in written.select("trip_id").collect()]
     assert ids == sorted(ids)
@@ -220,13 +220,7 @@ def test_job_report_matches_funnel(spark, sf001, tmp_path):
     assert {r["column"] for r in metrics.collect()} == {"trip_distance", "fare_amount", "total_amount"}
 
 
-def test_guarded_overwrite_and_preview(spark, edge_rows, tmp_path):
-    from fareway.sources.tables import write_if_not_empty
-
-    out = str(tmp_path / "table")
-    assert write_if_not_empty(edge_rows.select("trip_id"), out) == len(CASES) + 1
-    assert write_if_not_empty(edge_rows.select("trip_id").filter("trip_id < 0"), out) == 0
-    assert spark.read.parquet(out).count() == len(CASES) + 1
+def test_preview(edge_rows):
     assert reports.preview(edge_rows, ["trip_id", "fare_amount"], 5).count() == 5
     assert reports.preview(edge_rows, ["trip_id"]).columns == ["trip_id"]
 
