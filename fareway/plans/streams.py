@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from fareway.operators import messages
 from fareway.operators.cleaning import clean_trips
-from fareway.plans.cleaning_job import cleaned_table
+from fareway.plans.cleaning_job import bring_in, cleaned_table, read_cleaned
 from fareway.plans.publisher import latest_position, publish
 from fareway.schema import RAW_SCHEMA, SQL_COLUMNS
 from fareway.session import fresh_dir
 from fareway.sources.tables import path_exists, read_table, scan_parquet, table_path
 from fareway.sources.topic import load_snapshot, read_topic, stream_topic
-from fareway.streaming import ingest, sql_loader
+from fareway.sources.versions import Version
+from fareway.streaming import cleaning_updates, ingest, sql_loader
 
 AVAILABLE_NOW = "available-now"
 
@@ -229,3 +230,16 @@ def end_to_end_trips(
     if landed.isEmpty():
         return clean_trips(landed)
     return cleaned_table(spark, raw, cleaned)
+
+
+def update_cleaned(spark: SparkSession, data_dir: str, files_per_update: int | None = None) -> DataFrame:
+    """Clean the raw table, land the topic's messages behind it, and bring only those in; the cleaned table."""
+    run = fresh_dir(spark, "update-cleaned")
+    raw, cleaned = f"{run}/raw", f"{run}/cleaned"
+    bring_in(read_table(spark, data_dir, "landed_trips"), cleaned, Version())
+    source = stream_topic(spark, _stage_topic(spark, data_dir, run), REPLAY_SEGMENTS_PER_BATCH)
+    ingest.start_ingest(source, raw, f"{run}/ingest-checkpoint", AVAILABLE_NOW).awaitTermination()
+    if path_exists(spark, f"{raw}/_spark_metadata"):
+        updates = cleaning_updates.start_updates(spark, raw, cleaned, f"{run}/checkpoint", files_per_update, AVAILABLE_NOW)
+        updates.awaitTermination()
+    return read_cleaned(spark, cleaned)
