@@ -159,6 +159,10 @@ def set_aside(env: DataFrame) -> DataFrame:
     )
 
 
+# Why the ingest gate drops a message, in the order in which the tests are made.
+REASONS = ("unreadable", "no_trip_id", "no_pickup", "no_dropoff", "bad_distance", "bad_fare")
+
+
 def rejection_reason() -> Column:
     """First failed ingest-gate test of a decoded message, NULL when it passes."""
     return (
@@ -171,15 +175,15 @@ def rejection_reason() -> Column:
     )
 
 
+def judged_messages(env: DataFrame) -> DataFrame:
+    """Every decoded message with the `reason` why the ingest gate drops it, NULL if it passes."""
+    d = _decode(env).select("*", *_times()).withColumn("reason", rejection_reason())
+    return d.select("partition", "offset", "kafka_timestamp", "raw_json", "reason", *_trip_fields(), "pickup_ts", "dropoff_ts")
+
+
 def rejected_messages(env: DataFrame) -> DataFrame:
     """Every message the ingest gate drops, with the first reason it fails."""
-    d = _decode(env)
-    d = d.select("*", *_times())
-    return (
-        d.withColumn("reason", rejection_reason())
-        .filter(F.col("reason").isNotNull())
-        .select("partition", "offset", "raw_json", "reason")
-    )
+    return judged_messages(env).filter(F.col("reason").isNotNull()).select("partition", "offset", "raw_json", "reason")
 
 
 def decoded_trip_ids(env: DataFrame) -> DataFrame:

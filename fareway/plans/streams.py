@@ -24,7 +24,7 @@ from fareway.session import fresh_dir
 from fareway.sources.tables import path_exists, read_table, scan_parquet, table_path
 from fareway.sources.topic import load_snapshot, read_topic, stream_topic
 from fareway.sources.versions import Version
-from fareway.streaming import cleaning_updates, ingest, sql_loader
+from fareway.streaming import cleaning_updates, ingest, live_tables, sql_loader
 
 AVAILABLE_NOW = "available-now"
 
@@ -243,3 +243,27 @@ def update_cleaned(spark: SparkSession, data_dir: str, files_per_update: int | N
         updates = cleaning_updates.start_updates(spark, raw, cleaned, f"{run}/checkpoint", files_per_update, AVAILABLE_NOW)
         updates.awaitTermination()
     return read_cleaned(spark, cleaned)
+
+
+def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the messages that the gate drops into a table of their own; the table read back."""
+    run = fresh_dir(spark, "rejected")
+    source = stream_topic(spark, _stage_topic(spark, data_dir, run), REPLAY_SEGMENTS_PER_BATCH)
+    ingest.start_rejects(source, f"{run}/rejected", f"{run}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    return spark.read.schema("partition int, offset long, raw_json string, reason string").parquet(f"{run}/rejected")
+
+
+def live_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count trips per pickup hour and zone while the topic streams in; the live table at its end."""
+    run = fresh_dir(spark, "zone-demand")
+    source = stream_topic(spark, _stage_topic(spark, data_dir, run), REPLAY_SEGMENTS_PER_BATCH)
+    live_tables.start_zone_demand(source, f"{run}/demand", f"{run}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    return live_tables.zone_demand(spark, f"{run}/demand")
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch how messages fare while the topic streams in; the counts by hour of sending."""
+    run = fresh_dir(spark, "feed-health")
+    source = stream_topic(spark, _stage_topic(spark, data_dir, run), REPLAY_SEGMENTS_PER_BATCH)
+    live_tables.start_feed_health(source, f"{run}/health", f"{run}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    return live_tables.feed_health(spark, f"{run}/health")
