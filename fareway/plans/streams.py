@@ -19,7 +19,7 @@ from fareway.operators import messages
 from fareway.operators.cleaning import clean_trips
 from fareway.plans.cleaning_job import bring_in, cleaned_table, read_cleaned
 from fareway.plans.publisher import latest_position, publish
-from fareway.schema import RAW_SCHEMA, SQL_COLUMNS
+from fareway.schema import RAW_SCHEMA
 from fareway.session import fresh_dir
 from fareway.sources.tables import path_exists, read_table, scan_parquet, table_path
 from fareway.sources.topic import load_snapshot, read_topic, stream_topic
@@ -39,7 +39,7 @@ def _landed(spark: SparkSession, path: str) -> DataFrame:
 def _stage_topic(spark: SparkSession, data_dir: str, run: str) -> str:
     """Restore the exported topic into an offline topic folder of this run."""
     topic_dir = f"{run}/topic"
-    load_snapshot(spark, read_table(spark, data_dir, "trip_messages"), topic_dir)
+    load_snapshot(read_table(spark, data_dir, "trip_messages"), topic_dir)
     return topic_dir
 
 
@@ -131,8 +131,7 @@ def decode_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Topic segments the relational loader reads per micro-batch.  Its merge costs a
-# few fixed jobs per batch, so it takes larger batches than the raw stream; the
-# batch keys it broadcasts stay bounded by this cap.
+# few fixed jobs per batch, so it takes larger batches than the raw stream.
 LOADER_SEGMENTS_PER_BATCH = 50
 
 
@@ -162,7 +161,7 @@ def load_trips_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_dir(spark, "sql-load")
     topic_dir = _stage_topic(spark, data_dir, run)
     table = _load(spark, data_dir, run, topic_dir, AVAILABLE_NOW)
-    return scan_parquet(spark, table).select(*SQL_COLUMNS)
+    return sql_loader.read_trips(spark, table)
 
 
 def resume_sql_load(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
@@ -172,7 +171,7 @@ def resume_sql_load(spark: SparkSession, data_dir: str, stop_after: int = 2) ->
     _load(spark, data_dir, run, topic_dir, "0 seconds", stop_after=stop_after, segments_per_batch=1)
     _load(spark, data_dir, run, topic_dir, AVAILABLE_NOW)
     table = _load(spark, data_dir, run, topic_dir, AVAILABLE_NOW, checkpoint=f"{run}/replay-checkpoint")
-    return scan_parquet(spark, table).select(*SQL_COLUMNS)
+    return sql_loader.read_trips(spark, table)
 
 
 def fan_out_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +202,7 @@ def fan_out_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         _landed(spark, f"{run}/raw").agg(F.count(F.lit(1)).alias("rows")).select(F.lit("raw").alias("sink"), "rows")
     )
     counts = counts.unionByName(
-        scan_parquet(spark, table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("sql").alias("sink"), "rows")
+        sql_loader.read_trips(spark, table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("sql").alias("sink"), "rows")
     )
     return counts.unionByName(spark.createDataFrame([("preview", previewed)], "sink string, rows bigint"))
 

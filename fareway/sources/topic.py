@@ -5,98 +5,33 @@ partition, offset, timestamp, timestampType), so every decoder and stream runs
 unchanged on either.
 
 The offline topic is a folder of Parquet segment files, each holding at most
-`segment_rows` messages, like a Kafka log segment.
-Spark's file stream source takes new files in modification-time order.  When
-one write can hold several messages of a key (a restored topic export), its
-segments are sealed after writing: their modification times are set in the
-order of their first offsets.  A stream that reads one segment per trigger
-therefore sees at most `segment_rows` messages per micro-batch, and each key's
-messages in offset order.
+`segment_rows` messages, like a Kafka log segment.  A stream that reads one segment per
+trigger sees at most that many messages per micro-batch.  Segments may be read in any
+order: results never depend on which of a trip's messages is read first.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.schema import ENVELOPE_SCHEMA
+from fareway.sources.tables import path_exists
 
 TOPIC = "taxi_trips"
 PARTITIONS = 3
 SEGMENT_ROWS = 1000
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _segment_files(spark: SparkSession, topic_dir: str) -> list[str]:
-    fs, hpath = _fs(spark, topic_dir)
-    if not fs.exists(hpath):
-        return []
-    files = [
-        s.getPath().toString()
-        for s in fs.listStatus(hpath)
-        if s.isFile() and s.getPath().getName().endswith(".parquet")
-    ]
-    return sorted(files)
-
-
-def _seal(spark: SparkSession, topic_dir: str, before: set[str]) -> None:
-    """Give the segments written since `before` modification times in offset order.
-
-    Each new segment's first (offset, partition) is read from its offset column
-    in one small job; only that per-file list, bounded by the number of
-    segments, reaches the driver.
-    """
-    new = [f for f in _segment_files(spark, topic_dir) if f not in before]
-    if not new:
-        return
-    firsts = (
-        spark.read.schema(ENVELOPE_SCHEMA)
-        .parquet(*new)
-        .select(F.col("_metadata.file_path").alias("file"), "offset", "partition")
-        .groupBy("file")
-        .agg(F.min(F.struct("offset", "partition")).alias("first"))
-        .collect()
-    )
-    order = sorted(firsts, key=lambda r: (r["first"]["offset"], r["first"]["partition"], r["file"]))
-    fs, _ = _fs(spark, topic_dir)
-    jvm = spark.sparkContext._jvm
-    start = int(time.time() * 1000)
-    for i, r in enumerate(order):
-        fs.setTimes(jvm.org.apache.hadoop.fs.Path(r["file"]), start + i, -1)
-
-
-def _write_segments(
-    spark: SparkSession, env: DataFrame, topic_dir: str, segment_rows: int, ordered: bool = False
-) -> None:
-    """Append envelope rows as segments of at most `segment_rows` messages.
-
-    `ordered` input holds at most one message per key (one publisher run, whose
-    rows arrive in offset runs per task) and is written as it comes, with no
-    shuffle and no sealing: its segments only need to follow those of earlier
-    writes, which they do.  Other input may repeat a key, so it is
-    range-partitioned and sorted by (partition, offset), and its segments are
-    sealed in offset order.
-    """
+def _write_segments(env: DataFrame, topic_dir: str, segment_rows: int) -> None:
+    """Append envelope rows as they come, in segments of at most `segment_rows` messages."""
     rows = env.select(*ENVELOPE_SCHEMA.fieldNames())
-    if ordered:
-        rows.write.option("maxRecordsPerFile", segment_rows).mode("append").parquet(topic_dir)
-        return
-    before = set(_segment_files(spark, topic_dir))
-    rows = rows.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
     rows.write.option("maxRecordsPerFile", segment_rows).mode("append").parquet(topic_dir)
-    _seal(spark, topic_dir, before)
 
 
 def next_offset(spark: SparkSession, topic_dir: str) -> int:
     """One past the highest offset in the topic (0 for a new topic)."""
-    if not _segment_files(spark, topic_dir):
+    if not path_exists(spark, topic_dir):
         return 0
     top = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic_dir).agg(F.max("offset")).first()[0]
     return 0 if top is None else int(top) + 1
@@ -133,7 +68,7 @@ def write_messages(
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    _write_segments(spark, env, topic_dir, segment_rows, ordered=True)
+    _write_segments(env, topic_dir, segment_rows)
 
 
 def write_kafka(messages: DataFrame, servers: str, topic: str = TOPIC) -> None:
@@ -147,9 +82,9 @@ def write_kafka(messages: DataFrame, servers: str, topic: str = TOPIC) -> None:
     )
 
 
-def load_snapshot(spark: SparkSession, snapshot: DataFrame, topic_dir: str, segment_rows: int = SEGMENT_ROWS) -> None:
+def load_snapshot(snapshot: DataFrame, topic_dir: str, segment_rows: int = SEGMENT_ROWS) -> None:
     """Restore an exported topic (envelope rows) into an offline topic folder."""
-    _write_segments(spark, snapshot, topic_dir, segment_rows)
+    _write_segments(snapshot, topic_dir, segment_rows)
 
 
 def read_topic(spark: SparkSession, topic_dir: str) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from fareway.functions.codec import format_wire_time, parse_wire_time
 from fareway.plans.cleaning_job import CleaningReport
+from fareway.schema import SQL_COLUMNS, SQL_SCHEMA
+from fareway.sources.versions import latest
+from fareway.streaming import sql_loader
 from fareway.streaming.ingest import BatchAudit
-from fareway.streaming.sql_loader import ensure_table, merge_batch
+from fareway.streaming.sql_loader import ensure_table, merge_batch, read_set_aside
 
 
 def test_skipped_hour_keeps_its_digits(spark):
@@ -48,4 +51,26 @@ def test_replayed_messages_are_set_aside_once(spark, tmp_path):
     ensure_table(spark, table)
     for _ in range(2):
         merge_batch(spark, batch, table, aside)
-    assert spark.read.parquet(aside).count() == 1
+    assert read_set_aside(spark, aside).count() == 1
+
+
+def test_first_message_wins_in_any_order_of_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sql_loader, "BLOCK_ROWS", 10)
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    table, aside, at = str(tmp_path / "trips"), str(tmp_path / "aside"), dt.datetime(2026, 2, 1)
+
+    def batch(*messages):
+        rows = [(None, bytearray(f'{{"trip_id":{trip},"extra":{extra}}}'.encode()), "taxi_trips", 0, offset, at, 0) for trip, offset, extra in messages]
+        merge_batch(spark, spark.createDataFrame(rows, schema), table, aside)
+
+    first = spark.createDataFrame([dict.fromkeys(SQL_COLUMNS) | {"trip_id": 5}], SQL_SCHEMA)
+    ensure_table(spark, table, first)
+    ensure_table(spark, table)  # leaves an existing table alone
+    batch((5, 1, 1.5), (7, 9, 9.5), (31, 8, 8.5))
+    before = latest(spark, table)
+    batch((7, 3, 3.5), (7, 4, 4.5))
+    after = latest(spark, table)
+    assert after.blocks()["3"] == before.blocks()["3"] and after.blocks()["0"] != before.blocks()["0"]
+    batch((7, 9, 9.5), (31, 8, 8.5), (5, 1, 1.5))
+    assert latest(spark, table) == after
+    assert sorted((r.trip_id, r.extra) for r in sql_loader.read_trips(spark, table).collect()) == [(5, None), (7, 3.5), (31, 8.5)]
