@@ -178,7 +178,8 @@ def rejection_reason() -> Column:
 def judged_messages(env: DataFrame) -> DataFrame:
     """Every decoded message with the `reason` why the ingest gate drops it, NULL if it passes."""
     d = _decode(env).select("*", *_times()).withColumn("reason", rejection_reason())
-    return d.select("partition", "offset", "kafka_timestamp", "raw_json", "reason", *_trip_fields(), "pickup_ts", "dropoff_ts")
+    envelope = ["partition", "offset", "kafka_timestamp", F.col("_key").alias("key"), "raw_json"]
+    return d.select(*envelope, "reason", *_trip_fields(), "pickup_ts", "dropoff_ts")
 
 
 def rejected_messages(env: DataFrame) -> DataFrame:

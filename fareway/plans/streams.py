@@ -19,7 +19,7 @@ from fareway.operators import messages
 from fareway.operators.cleaning import clean_trips
 from fareway.plans.cleaning_job import bring_in, cleaned_table, read_cleaned
 from fareway.plans.publisher import latest_position, publish
-from fareway.schema import RAW_SCHEMA
+from fareway.schema import ENVELOPE_SCHEMA, RAW_SCHEMA, TRIP_FIELDS
 from fareway.session import fresh_dir
 from fareway.sources.tables import path_exists, read_table, scan_parquet, table_path
 from fareway.sources.topic import load_snapshot, read_topic, stream_topic
@@ -83,6 +83,18 @@ def saved_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_position(spark, f"{run}/position")
 
 
+def publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the monthly file, then an older month that arrives late; the topic's trips read back.
+
+    Each file is offered twice, which publishes nothing more.
+    """
+    run = fresh_dir(spark, "publish-files")
+    for name in ("trip_source", "trip_source", "trip_archive", "trip_archive"):
+        publish(spark, table_path(data_dir, name), f"{run}/topic", f"{run}/position", ledger_path=f"{run}/ledger")
+    sent = read_topic(spark, f"{run}/topic") if path_exists(spark, f"{run}/topic") else spark.createDataFrame([], ENVELOPE_SCHEMA)
+    return messages.judged_messages(sent).select("key", *TRIP_FIELDS, "pickup_ts", "dropoff_ts")
+
+
 def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through the gate into the raw table; the table read back."""
     run = fresh_dir(spark, "ingest")
