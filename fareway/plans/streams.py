@@ -120,7 +120,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per non-empty micro-batch of the ingest stream."""
     run = fresh_dir(spark, "audit")
     topic_dir = _stage_topic(spark, data_dir, run)
-    audit = ingest.BatchAudit()
+    audit = ingest.BatchAudit(spark, f"{run}/audit")
     spark.streams.addListener(audit)
     try:
         q = ingest.start_ingest(stream_topic(spark, topic_dir), f"{run}/raw", f"{run}/checkpoint", AVAILABLE_NOW)
@@ -128,9 +128,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         audit.wait_for(q)
     finally:
         spark.streams.removeListener(audit)
-    frame = ingest.audit_frame(spark, audit.for_query(q))
-    frame.write.parquet(f"{run}/audit")
-    return scan_parquet(spark, f"{run}/audit")
+    return audit.records(q)
 
 
 def decode_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +194,7 @@ def fan_out_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     topic_dir = _stage_topic(spark, data_dir, run)
     table, aside = f"{run}/sql_trips", f"{run}/set_aside"
     sql_loader.ensure_table(spark, table, read_table(spark, data_dir, "sql_trips"))
-    audit = ingest.BatchAudit()
+    audit = ingest.BatchAudit(spark, f"{run}/audit")
     spark.streams.addListener(audit)
     try:
         preview = ingest.start_preview(stream_topic(spark, topic_dir), 3, AVAILABLE_NOW, f"{run}/ckpt-preview")
@@ -209,14 +207,14 @@ def fan_out_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         audit.wait_for(preview)
     finally:
         spark.streams.removeListener(audit)
-    previewed = sum(n for _, n, _ in audit.for_query(preview))
+    previewed = audit.records(preview).agg(F.coalesce(F.sum("input_rows"), F.lit(0)).alias("rows"))
     counts = (
         _landed(spark, f"{run}/raw").agg(F.count(F.lit(1)).alias("rows")).select(F.lit("raw").alias("sink"), "rows")
     )
     counts = counts.unionByName(
         sql_loader.read_trips(spark, table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("sql").alias("sink"), "rows")
     )
-    return counts.unionByName(spark.createDataFrame([("preview", previewed)], "sink string, rows bigint"))
+    return counts.unionByName(previewed.select(F.lit("preview").alias("sink"), "rows"))
 
 
 # Segments per micro-batch when a whole month is replayed through the chain.

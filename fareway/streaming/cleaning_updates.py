@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareway.plans.cleaning_job import bring_in
 from fareway.rules import DEFAULT_RULES, CleaningRules
 from fareway.schema import RAW_SCHEMA
-from fareway.sources.versions import latest
+from fareway.sources.versions import Replaced, latest
 from fareway.streaming.ingest import TRIGGER_INTERVAL, _with_trigger
 
 
@@ -33,11 +33,14 @@ def start_updates(
     and it is passed over.
     """
 
+    replaced = Replaced()
+
     def update(rows: DataFrame, batch: int) -> None:
         version = latest(spark, cleaned_path)
         if version.facts.get("stream") == checkpoint and version.facts["batch"] >= batch:
             return
         bring_in(rows, cleaned_path, version, rules, facts={"stream": checkpoint, "batch": batch})
+        replaced.note(spark, version, latest(spark, cleaned_path))
 
     landed = spark.readStream.schema(RAW_SCHEMA)
     if files_per_update:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fareway.operators.messages import REASONS, judged_messages
-from fareway.sources.versions import ROWS, Version, latest, merge_blocks, read_current, switch
+from fareway.sources.versions import ROWS, Replaced, Version, latest, merge_blocks, read_current, switch
 from fareway.streaming.first_messages import CHANGE, with_first
 from fareway.streaming.ingest import TRIGGER_INTERVAL, _with_trigger
 
@@ -54,6 +54,8 @@ def _follow(
 ) -> StreamingQuery:
     """Add up `counts` of every micro-batch of `changes` in the table at `path`."""
 
+    replaced = Replaced()
+
     def add(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         version = latest(spark, path)
@@ -63,7 +65,9 @@ def _follow(
             batch.write.format("noop").mode("overwrite").save()  # the stream's own state must still move on
             return
         changed = merge_blocks(version, counts(batch, number), path, _summed(keys), block, keys[0])
-        switch(spark, path, Version({ROWS: version.blocks() | changed}, {"stream": checkpoint, "batch": number}))
+        now = Version({ROWS: version.blocks() | changed}, {"stream": checkpoint, "batch": number})
+        switch(spark, path, now)
+        replaced.note(spark, version, now)
 
     return _with_trigger(changes.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint), trigger).start()
 

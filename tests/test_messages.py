@@ -160,3 +160,11 @@ def test_topic_queries_on_an_empty_topic(spark, tmp_path):
     d = str(folder)
     for name in ("decode_messages", "rejected_messages", "sql_rows", "sql_set_aside", "message_id_gaps", "clean_messages"):
         assert getattr(topic_queries, name)(spark, d).count() == 0, name
+
+
+def test_preview_shows_decoded_fields_beside_the_text(spark, odd):
+    topic = spark.read.parquet(f"{odd}/trip_messages.parquet")
+    shown = messages.decode_preview(topic)
+    assert shown.columns == ["raw_json", "trip_id", "passenger_count", "RatecodeID", "payment_type"]
+    decoded = messages.decode_messages(topic).select(*shown.columns)
+    assert sorted(map(str, shown.collect())) == sorted(map(str, decoded.collect()))

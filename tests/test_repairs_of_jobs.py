@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fareway.functions.codec import format_wire_time, parse_wire_time
 from fareway.plans.cleaning_job import CleaningReport
 from fareway.schema import SQL_COLUMNS, SQL_SCHEMA
-from fareway.sources.versions import latest
+from fareway.sources.versions import ROWS, Replaced, Version, latest, merge_blocks, read_current, switch, trip_block
 from fareway.streaming import sql_loader
 from fareway.streaming.ingest import BatchAudit
 from fareway.streaming.sql_loader import ensure_table, merge_batch, read_set_aside
@@ -36,7 +36,7 @@ def test_times_take_up_to_nine_fraction_digits(spark):
 
 def test_unseen_end_of_a_query_is_an_error():
     with pytest.raises(TimeoutError):
-        BatchAudit().wait_for(SimpleNamespace(id="never started"), timeout=0.1)
+        BatchAudit(None, "").wait_for(SimpleNamespace(id="never started"), timeout=0.1)
 
 
 def test_removal_percentage_rounds_half_up():
@@ -74,3 +74,18 @@ def test_first_message_wins_in_any_order_of_batches(spark, tmp_path, monkeypatch
     batch((7, 9, 9.5), (31, 8, 8.5), (5, 1, 1.5))
     assert latest(spark, table) == after
     assert sorted((r.trip_id, r.extra) for r in sql_loader.read_trips(spark, table).collect()) == [(5, None), (7, 3.5), (31, 8.5)]
+
+
+def test_streams_clear_away_what_they_replaced(spark, tmp_path):
+    path, replaced, before = str(tmp_path / "table"), Replaced(), Version()
+    rows = spark.range(3).withColumnRenamed("id", "trip_id")
+    for _ in range(4):
+        written = merge_blocks(before, rows, path, lambda trips: trips.distinct(), trip_block(), "trip_id")
+        now = Version({ROWS: written})
+        switch(spark, path, now)
+        replaced.note(spark, before, now)
+        before = now
+    assert len(list((tmp_path / "table" / "data").glob("*/block=*"))) == 2  # this version and the one before
+    assert read_current(spark, path, rows.schema).count() == 3
+    Replaced().note(spark, before, Version())  # another run's folders stay
+    assert len(list((tmp_path / "table" / "data").glob("*/block=*"))) == 2
