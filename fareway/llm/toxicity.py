@@ -66,17 +66,18 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     up = np.flatnonzero(scores > 0)
     total = np.r_[0.0, np.cumsum(scores)]
     found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    lower: list[int] = []  # for each found one the nearest before it that starts from a lower sum, or -1
     for at, low, high in zip(up.tolist(), total[up].tolist(), total[up + 1].tolist()):
-        start, end = at, at + 1
+        start, k, kept = at, len(found) - 1, len(found)
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = lower[k]
             if k < 0 or found[k][3] >= high:
-                found.append((start, end, low, high))
                 break
-            start, low = found[k][0], found[k][2]
-            del found[k:]
+            start, low, k, kept = found[k][0], found[k][2], lower[k], k
+        del found[kept:], lower[kept:]
+        found.append((start, at + 1, low, high))
+        lower.append(k)
     return [(a, b, high - low) for a, b, low, high in found]
 
 

@@ -8,6 +8,7 @@ import io
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import duckdb
@@ -236,6 +237,28 @@ def test_segments_match_brute_force():
         assert all(scores[a:b].sum() == s > 0 for a, b, s in found)
 
 
+def test_all_segments_match_their_definition():
+    def best_first(scores, start=0):
+        """The best stretch, then the same on either side of it."""
+        spans = [(scores[a:b].sum(), a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        if not spans or max(spans)[0] <= 0:
+            return []
+        _, a, b = max(spans)
+        return [*best_first(scores[:a], start), (start + a, start + b), *best_first(scores[b:], start + b)]
+
+    rng = np.random.default_rng(6)
+    for _ in range(60):
+        scores = rng.normal(-0.2, 1, 25)
+        assert [(a, b) for a, b, _ in segments(scores)] == best_first(scores)
+
+
+def test_segments_take_time_in_proportion():
+    for scores in ([1.0, -2.0], [1.0, -0.5], [1.0, -1.0, 2.0, -2.5]):
+        began = time.monotonic()
+        assert segments(np.array(scores * 400_000))
+        assert time.monotonic() - began < 20
+
+
 def test_toxic_words_are_learned(spark):
     texts = [" ".join(WORDS[k % 7 :]) + (" blorf and zorp" if k % 3 == 0 else "") for k in range(300)]
     docs = table(spark, texts)
