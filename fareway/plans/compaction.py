@@ -22,12 +22,15 @@ def compact(rows: DataFrame, out_path: str) -> DataFrame:
 
     Rows are kept as they are, and rows without a pickup time have no day.  The
     rebalancing shuffle gathers a day's rows in one task, and so one file, until they
-    exceed Spark's advisory partition size; a busy day is split into several.
+    exceed Spark's advisory partition size; a busy day is split into several.  Each file
+    gets a Bloom filter of its trip ids, by which a look-up passes over most files whose
+    range of ids holds the one it wants.
     """
     epoch_day = F.floor(F.unix_seconds("pickup_ts") / F.lit(86_400)).cast("int")
     kept = [c for c in rows.columns if c != DAY]
     dated = rows.select(*kept, F.date_from_unix_date(epoch_day).alias(DAY))
-    dated.hint("rebalance", DAY).write.partitionBy(DAY).parquet(out_path)
+    writer = dated.hint("rebalance", DAY).write.partitionBy(DAY)
+    writer.option("parquet.bloom.filter.enabled#trip_id", "true").parquet(out_path)
     schema = T.StructType([*[rows.schema[c] for c in kept], T.StructField(DAY, T.DateType())])
     return rows.sparkSession.read.schema(schema).parquet(out_path)
 

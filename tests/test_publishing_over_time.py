@@ -11,6 +11,7 @@ from fareway.operators import keying
 from fareway.plans import publisher, streams
 from fareway.plans.publisher import BatchTarget, current_position, file_table, publish
 from fareway.schema import DROPOFF_TEXT, PICKUP_TEXT
+from fareway.streaming.file_publisher import start_publishing
 
 
 def rows_of(df):
@@ -76,3 +77,27 @@ def test_stopped_run_goes_on_behind_the_last_confirmed_batch(spark, odd, tmp_pat
     log = spark.read.parquet(position).select("last_trip_id").distinct().collect()
     assert {r[0] for r in log} == {*range(50, total, 50), total}
     assert publish(spark, source, target, position).rows == 0
+
+
+def test_watched_folder_is_published_as_files_arrive(spark, odd, tmp_path):
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    rows = spark.read.parquet(f"{odd}/trip_source.parquet")
+    sent = []
+
+    def deliver(messages):
+        if len(sent) == 1:
+            sent.append([])
+            raise ConnectionError("made up for the test: the broker is gone")
+        sent.append([int(r["key"]) for r in messages.collect()])
+
+    def run():
+        start_publishing(spark, source, deliver, state, "available-now").awaitTermination()
+
+    rows.limit(60).coalesce(1).write.parquet(source)
+    run()
+    rows.limit(25).coalesce(1).write.mode("append").parquet(source)
+    with pytest.raises(Exception, match="broker is gone"):
+        run()
+    run()
+    run()
+    assert sent == [[*range(1, 61)], [], [*range(61, 86)]]

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fareway.operators import cleaning
+from fareway.operators import cleaning, reports
 from fareway.plans import cleaning_job, compaction, durations, insights
 from fareway.plans.insights_sql import BOROUGH_FLOWS_SQL, RECONCILE_SINKS_SQL
 from frames import assert_same_rows, duck
@@ -75,3 +75,19 @@ def test_expected_minutes_without_known_trips(spark):
         learned = durations.learn_durations(known)
         got = trips.select(durations.expect_minutes(F.col("miles"), learned)).collect()
         assert len(got) == 6 and all(math.isclose(r[0], minutes) for r in got)
+
+
+def test_lookup_passes_over_files_without_the_trip(spark, sf001, tmp_path):
+    raw = spark.read.parquet(f"{sf001}/landed_trips.parquet")
+    table = compaction.compact(raw, str(tmp_path / "by-day"))
+    total = table.count()
+    wanted = [r[0] for r in raw.where("trip_id IS NOT NULL").select("trip_id").distinct().orderBy(F.xxhash64("trip_id")).limit(10).collect()]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for trip in wanted:
+            found = reports.lookup(table, trip)
+            assert sorted(map(str, found.drop("pickup_date").collect())) == sorted(map(str, reports.lookup(raw, trip).collect()))
+            scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+            assert scan.metrics().apply("numOutputRows").value() <= 0.35 * total
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
