@@ -29,7 +29,7 @@ PIECES = "piece_bpe_32k.model"
 SLICE_BYTES = 4 << 20
 #: Pairs of ids that tasks look up in memory; all others are joined.
 LOOKED_UP = 1_000_000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 #: A blank between two words, and the end of a word inside a token.
 BLANK = re.compile(r"(?<=\S) (?=\S)")
 WORD_END = re.compile(r"\S ")
