@@ -3,19 +3,24 @@
 Anchors are very common words.  Each one, with the next content words behind it
 (other common words are passed over), forms a signature; the start of a text is
 an anchor too.  In long stretches without anchors, such as tables, lists or other
-languages, every two neighbouring words form one.  A fingerprint is the set of a text's signatures.  Two sets can
-only be as alike as their lengths are, so a comparison looks at the lengths
-first and at the signatures only if these can reach the wanted likeness.
+languages, every two neighbouring words form one.  A fingerprint is the set of a
+text's signatures.
+
+Two sets can only be as alike as their sizes are, and alike sets share one of the
+rarest signatures of either.  A search for similar documents therefore joins on
+rare signatures within neighbouring partitions by size, and compares only what
+these leave.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareway.llm.frames import numbered
+from fareway.llm.frames import numbered, settled
 
 #: Words that begin a signature: English, German, French and Spanish.
 ANCHORS = "the of and is der die und ist de la le et que el".split()
@@ -29,7 +34,7 @@ COMMON = (
 CHAIN_WORDS = 2
 #: So many words without an anchor are a stretch of their own.
 STRETCH_WORDS = 30
-LEAST_LIKENESS = 0.01
+LEAST_LIKENESS = 0.8
 START = "^"
 
 
@@ -47,12 +52,23 @@ def signatures(text: Column, chain_words: int = CHAIN_WORDS) -> Column:
     """
     anchor = "|".join([r"\^", *ANCHORS])
     common = rf"(?: (?:{'|'.join(ANCHORS + COMMON)})(?= ))*+"
-    chain = rf" (?=((?:{anchor})(?= )(?:{common} [^ ]++){{{chain_words}}}))"
+    # A run of common words from its first anchor on, with the chain behind it.  The run is passed
+    # over as a whole, also where no chain follows, so that its length doesn't count twice.
+    run = rf"(?:{anchor})(?= ){common}"
+    chained = rf" (?=({run}(?: [^ ]++(?:{common} [^ ]++){{{chain_words - 1}}})?)){run}"
     words = F.concat(F.lit(f" {START} "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     skipped = rf" (?:{'|'.join(ANCHORS + COMMON)})(?= )"
+    anchors = F.array(*map(F.lit, [START, *ANCHORS]))
+
+    def named(found: Column) -> Column:
+        """A signature for each anchor of a run: the anchor and the content words behind the run."""
+        begins = F.regexp_extract(found, rf"^{run}", 0)
+        chain = F.regexp_replace(F.substr(found, F.length(begins) + 1), skipped, "")
+        several = F.array_intersect(F.split(begins, " "), anchors)
+        return F.when(F.length(begins) < F.length(found), F.transform(several, lambda a: F.hash(F.concat(a, chain)))).otherwise(F.array().cast("array<int>"))
 
     def spots(line: Column) -> Column:
-        return F.transform(F.regexp_extract_all(line, F.lit(chain), F.lit(1)), lambda s: F.hash(F.regexp_replace(s, skipped, "")))
+        return F.flatten(F.transform(F.regexp_extract_all(line, F.lit(chained), F.lit(1)), named))
 
     def pairs(line: Column, found: Column) -> Column:
         between = F.split(line, rf" (?:{'|'.join(ANCHORS)})(?= )")
@@ -72,11 +88,10 @@ def fingerprint(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.right(F.lpad(F.hex(s.cast("long")), 16, "0"), F.lit(8))), "")
 
 
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
-    """The Jaccard similarity of two sets, or 0 if their lengths keep it below `least`."""
-    smaller, larger = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+def likeness(a: Column, b: Column) -> Column:
+    """The Jaccard similarity of two signature sets."""
     shared = F.size(F.array_intersect(a, b))
-    return F.when(smaller < larger * least, 0.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
+    return shared / (F.size(a) + F.size(b) - shared)
 
 
 def _block(value: Column, bounds: list[int]) -> Column:
@@ -130,3 +145,44 @@ def edit_texts(docs: DataFrame) -> DataFrame:
     return paired.select("row", "doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "found", F.col("next.found").alias("next_found")).withColumn(
         "edited_found", signatures(F.col("edited"))
     )
+
+
+def find_similar(docs: DataFrame, asked: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
+    """All documents whose signature sets are at least `least` (above 0) like those of `asked`.
+
+    Both tables have `doc_id` and `text`.  Returns `asked_row`, `asked_id`, `row`,
+    `doc_id` and `likeness`, one row per pair; `row` and `asked_row` tell repeated
+    and null ids apart.  Null texts count as empty and are alike among themselves;
+    an empty table on either side gives no rows.
+
+    A set that is like another holds at least the share `least` of it, so of the
+    other's signatures, rarest first, one of the leading `1 - least` must be in it.
+    Equal sets are searched for once.  Sizes fall into partitions a factor `1 / least`
+    wide, and only neighbouring ones are joined.
+    """
+
+    def sets(df: DataFrame) -> DataFrame:
+        return numbered(df).select("row", "doc_id", signatures(F.col("text")).alias("found")).withColumn("set", F.xxhash64("found"))
+
+    def distinct(members: DataFrame) -> DataFrame:
+        """One row per set with the partition of its size."""
+        width = F.floor(F.log(F.size("found")) / -math.log(least)) if least < 1 else F.size("found")
+        return members.groupBy("set").agg(F.first("found").alias("found")).withColumn("part", width.cast("long"))
+
+    corpus, queries = settled(sets(docs)), settled(sets(asked))
+    known, wanted = distinct(corpus), distinct(queries)
+    spread = known.select("set", "part", F.explode("found").alias("signature"))
+    sought = wanted.select("set", "part", F.size("found").alias("n"), F.explode("found").alias("signature"))
+    uses = spread.join(sought.select("signature").distinct(), "signature", "left_semi").groupBy("signature").count()
+    rarest = Window.partitionBy("set").orderBy(F.coalesce("count", F.lit(0)), "signature")
+    # The small amount keeps a product such as 0.8 * 10 from being rounded up past a whole number.
+    leading = F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1
+    keys = sought.join(uses, "signature", "left").withColumn("place", F.row_number().over(rarest)).where(F.col("place") <= leading)
+    keys = keys.select(F.col("set").alias("asked_set"), "signature", F.explode(F.array(*(F.col("part") + k for k in (-1, 0, 1)))).alias("part"))
+    pairs = spread.join(keys, ["signature", "part"]).select("asked_set", "set").distinct()
+
+    compared = pairs.join(known.select("set", "found"), "set").join(wanted.select(F.col("set").alias("asked_set"), F.col("found").alias("asked_found")), "asked_set")
+    smaller, larger = F.least(F.size("found"), F.size("asked_found")), F.greatest(F.size("found"), F.size("asked_found"))
+    alike = compared.where(smaller >= larger * least - 1e-9).select("asked_set", "set", likeness(F.col("found"), F.col("asked_found")).alias("likeness")).where(F.col("likeness") >= least)
+    named = queries.select(F.col("row").alias("asked_row"), F.col("doc_id").alias("asked_id"), F.col("set").alias("asked_set"))
+    return alike.join(named, "asked_set").join(corpus.select("row", "doc_id", "set"), "set").select("asked_row", "asked_id", "row", "doc_id", "likeness")
