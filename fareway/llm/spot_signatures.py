@@ -62,10 +62,11 @@ def signatures(text: Column, chain_words: int = CHAIN_WORDS) -> Column:
 
     def named(found: Column) -> Column:
         """A signature for each anchor of a run: the anchor and the content words behind the run."""
-        begins = F.regexp_extract(found, rf"^{run}", 0)
+        begins = F.regexp_extract(F.concat(found, F.lit(" ")), rf"^{run}", 0)
         chain = F.regexp_replace(F.substr(found, F.length(begins) + 1), skipped, "")
         several = F.array_intersect(F.split(begins, " "), anchors)
-        return F.when(F.length(begins) < F.length(found), F.transform(several, lambda a: F.hash(F.concat(a, chain)))).otherwise(F.array().cast("array<int>"))
+        hashes = F.transform(several, lambda a: F.hash(F.concat(a, chain)))
+        return F.when(F.length(begins) < F.length(found), hashes).otherwise(F.array().cast("array<int>"))
 
     def spots(line: Column) -> Column:
         return F.flatten(F.transform(F.regexp_extract_all(line, F.lit(chained), F.lit(1)), named))
@@ -142,9 +143,8 @@ def edit_texts(docs: DataFrame) -> DataFrame:
     size = F.length("text")
     cut = F.floor(size / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring("next.text", F.lit(1), cut))
-    return paired.select("row", "doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "found", F.col("next.found").alias("next_found")).withColumn(
-        "edited_found", signatures(F.col("edited"))
-    )
+    texts = paired.select("row", "doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "found", F.col("next.found").alias("next_found"))
+    return texts.withColumn("edited_found", signatures(F.col("edited")))
 
 
 def find_similar(docs: DataFrame, asked: DataFrame, least: float = LEAST_LIKENESS) -> DataFrame:
