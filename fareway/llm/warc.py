@@ -28,6 +28,10 @@ from fareway.session import fresh_dir
 
 DICTIONARY_FRAME = 0x184D2A5D
 VERSION = b"WARC/1.1"
+READABLE_VERSIONS = (b"WARC/1.0", VERSION)
+REQUIRED_HEADERS = ("WARC-Record-ID", "WARC-Type", "WARC-Date", "Content-Length")
+#: By lower case, the names that this module looks for; archives may spell them with other capitals.
+HEADER_NAMES = {n.lower(): n for n in (*REQUIRED_HEADERS, "WARC-Payload-Digest", "WARC-Refers-To", "WARC-Target-URI", "WARC-Concurrent-To")}
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ARCHIVE_BYTES = 128 << 20
@@ -56,21 +60,25 @@ def decode_record(data: bytes) -> Record:
     """The record in one frame; raises ValueError where it breaks the format."""
     head, found, rest = data.partition(b"\r\n\r\n")
     version, *lines = head.split(b"\r\n")
-    if not found or version != VERSION:
-        raise ValueError(f"not a {VERSION.decode()} record: {data[:40]!r}")
-    headers = {}
+    if not found or version not in READABLE_VERSIONS:
+        raise ValueError(f"not a WARC/1.0 or WARC/1.1 record: {data[:40]!r}")
+    headers: dict[str, str] = {}
     for line in lines:
-        name, colon, value = line.decode().partition(": ")
+        name, colon, value = line.decode().partition(":")
+        name, value = HEADER_NAMES.get(name.lower(), name), value.strip()
+        if name == "WARC-Concurrent-To" and name in headers:  # the one header that may be repeated
+            value = f"{headers.pop(name)} {value}"
         if not colon or name in headers:
             raise ValueError(f"malformed or repeated header: {line!r}")
         headers[name] = value
-    if missing := {"WARC-Record-ID", "WARC-Type", "WARC-Date", "Content-Length"} - headers.keys():
+    if missing := set(REQUIRED_HEADERS) - headers.keys():
         raise ValueError(f"missing headers: {sorted(missing)}")
     size = headers["Content-Length"]
     if not size.isdecimal() or len(rest) != int(size) + 4 or rest[-4:] != b"\r\n\r\n":
         raise ValueError(f"Content-Length is {size}, the record holds {len(rest) - 4} bytes")
     record = Record(headers, rest[:-4])
-    if record.headers["WARC-Type"] == "response" and f"sha1:{digest(payload(record))}" != headers.get("WARC-Payload-Digest"):
+    labelled = headers.get("WARC-Payload-Digest", "")
+    if headers["WARC-Type"] == "response" and labelled.startswith("sha1:") and labelled != f"sha1:{digest(payload(record))}":
         raise ValueError(f"the payload of {headers['WARC-Record-ID']} doesn't have its digest")
     return record
 
