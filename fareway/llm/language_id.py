@@ -20,6 +20,8 @@ from fareway.llm.frames import numbered, text_slices, with_columns
 PROFILE_SIZE = 400
 UNKNOWN = "und"
 COUNTED_CHARS = 8 << 20
+#: Longer texts are counted in parts of this length, so that memory doesn't grow with them.
+PART_CHARS = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -28,18 +30,23 @@ def _letters() -> np.ndarray:
     return np.array([c if chr(c).isalpha() else 0 for c in range(0x110000)], dtype=np.int64)
 
 
-def ngrams(text: str) -> np.ndarray:
-    """The n-grams of one to three letters in lower case as numbers.
+def ngrams(text: str) -> Iterator[np.ndarray]:
+    """The n-grams of one to three letters in lower case as numbers, a part of a long text at a time.
 
     Anything but letters separates words; an n-gram may begin or end with one
     separator, so that the beginnings and ends of words count too.
     """
-    raw = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    one = _letters()[raw]
-    one = one[np.r_[True, (one[1:] | one[:-1]) > 0]]  # a run of separators counts once
-    two = one[:-1] << 21 | one[1:]
-    three = (two[:-1] << 21 | one[2:])[one[1:-1] > 0]
-    return np.concatenate([one[one > 0], two, three])
+    text = f" {text.lower()} "
+    last = np.empty(0, dtype=np.int64)  # the end of the part before, for n-grams across the cut
+    for start in range(0, len(text), PART_CHARS):
+        raw = np.frombuffer(text[start : start + PART_CHARS].encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        one = np.r_[last, _letters()[raw]]
+        one = one[np.r_[True, (one[1:] | one[:-1]) > 0]]  # a run of separators counts once
+        two = one[:-1] << 21 | one[1:]
+        three = (two[:-1] << 21 | one[2:])[one[1:-1] > 0]
+        new = one[len(last) :]
+        yield np.concatenate([new[new > 0], two[max(len(last) - 1, 0) :], three])
+        last = one[-2:]
 
 
 def counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,9 +56,21 @@ def counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[begins], np.diff(np.r_[begins, len(grams)])
 
 
-def ranked(grams: np.ndarray, size: int) -> np.ndarray:
-    """The most frequent n-grams first; equally frequent ones by number."""
-    grams, counts = counted(grams)
+def tally(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct n-grams in order, and how often each occurs."""
+    found = [counted(part) for part in ngrams(text)]
+    if len(found) == 1:
+        return found[0]
+    grams, uses = map(np.concatenate, zip(*found))
+    distinct, place = np.unique(grams, return_inverse=True)
+    total = np.zeros(len(distinct), dtype=np.int64)
+    np.add.at(total, place, uses)
+    return distinct, total
+
+
+def ranked(text: str, size: int) -> np.ndarray:
+    """A text's most frequent n-grams first; equally frequent ones by number."""
+    grams, counts = tally(text)
     if len(counts) > size:
         often = counts >= np.partition(counts, len(counts) - size)[len(counts) - size]
         grams, counts = grams[often], counts[often]
@@ -68,10 +87,14 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, COUNTED_CHARS):
             by_lang: dict[str, list[np.ndarray]] = {}
+            found = []
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                by_lang.setdefault(lang, []).append(ngrams(text))
-            for lang, parts in by_lang.items():
-                grams, uses = counted(np.concatenate(parts))
+                if len(text) > PART_CHARS:
+                    found.append((lang, *tally(text)))
+                else:
+                    by_lang.setdefault(lang, []).extend(ngrams(text))
+            found += [(lang, *counted(np.concatenate(parts))) for lang, parts in by_lang.items()]
+            for lang, grams, uses in found:
                 columns = {"lang": pa.array([lang] * len(grams), pa.string()), "gram": pa.array(grams), "uses": pa.array(uses)}
                 yield pa.RecordBatch.from_pydict(columns)
 
@@ -100,7 +123,7 @@ class Classifier:
 
         `und` and 0 for a null text, one without letters, or no profiles.
         """
-        grams = ranked(ngrams(text or ""), self.size)
+        grams = ranked(text or "", self.size)
         letters = bool((grams > 0).any())
         if not self.langs or not letters:
             return UNKNOWN, 0.0, letters
@@ -135,3 +158,15 @@ def identify_languages(docs: DataFrame, training: Column | None = None, size: in
             )
 
     return numbered(docs).mapInArrow(predict, "row long, doc_id long, lang_pred string, score double, has_letters boolean")
+
+
+def with_languages(docs: DataFrame) -> DataFrame:
+    """The whole documents that have letters; where `lang` is null, it becomes the predicted language.
+
+    Profiles are learned from the documents that name theirs.  Where none does,
+    `lang` stays null and the documents stay too.
+    """
+    found = identify_languages(docs).where("has_letters").select("row", F.nullif("lang_pred", F.lit(UNKNOWN)).alias("named"))
+    whole = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    lang = F.coalesce("document.lang", "named")
+    return whole.join(found, "row").select(F.col("document").withField("lang", lang).alias("document")).select("document.*")
