@@ -12,8 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fareway.llm.exact_dedup import drop_copies
-from fareway.llm.frames import keep_rows
-from fareway.llm.language_id import identify_languages
+from fareway.llm.language_id import with_languages
 from fareway.llm.packing import pack_documents
 from fareway.llm.secret_scan import redact_secrets
 from fareway.llm.simhash import drop_near_duplicates
@@ -26,9 +25,10 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that can't have a language (no text or no letters) go.
 
-    The others stay, also where no document names its language to learn from.
+    Of the others, those that don't name their language get the predicted one.
+    Where no document names a language to learn from, they stay as they are.
     """
-    return keep_rows(docs, identify_languages(docs).where("has_letters"))
+    return with_languages(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
