@@ -30,10 +30,6 @@ def encode_messages(numbered: DataFrame, key: str = "trip_id") -> DataFrame:
     )
 
 
-def after_position(numbered: DataFrame, last: Column, key: str = "trip_id") -> DataFrame:
-    return numbered.filter(F.col(key) > last)
-
-
 def batch_progress(numbered: DataFrame, last: Column, size: int = 50, key: str = "trip_id") -> DataFrame:
     """Per batch of `size` after the position: first and last id, rows, totals.
 

@@ -48,17 +48,6 @@ def publish_progress(spark: SparkSession, data_dir: str, size: int = 50) -> Data
     return publishing.batch_progress(_numbered(spark, data_dir), _position(spark, data_dir), size)
 
 
-def publish_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every source trip as a keyed JSON message, as a fresh publisher run emits it."""
-    return publishing.encode_messages(spread(_numbered(spark, data_dir)))
-
-
-def resume_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages a restarted publisher emits: trips past the saved position."""
-    pending = publishing.after_position(_numbered(spark, data_dir), _position(spark, data_dir))
-    return publishing.encode_messages(spread(pending))
-
-
 def publish_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every numbered trip, decode it back with the source's types."""
     return publishing.decode_published(publishing.encode_messages(spread(_numbered(spark, data_dir))))

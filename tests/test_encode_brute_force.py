@@ -6,14 +6,14 @@ import re
 
 import pyarrow.parquet as pq
 
-from fareway.plans import source
+from fareway.plans import streams
 
 TIME_TEXT = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{6})?$")
 
 
 def test_published_values_match_source_rows(spark, odd):
     rows = pq.read_table(f"{odd}/trip_source.parquet").to_pylist()
-    published = {r["trip_id"]: r for r in source.publish_trips(spark, odd).collect()}
+    published = {r["trip_id"]: r for r in streams.publish_trips(spark, odd).collect()}
     assert sorted(published) == list(range(1, len(rows) + 1))
     for position, src in enumerate(rows, start=1):
         msg = published[position]

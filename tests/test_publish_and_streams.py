@@ -127,11 +127,10 @@ def test_sql_load_matches_rule_and_survives_replay(spark, odd):
 def test_end_to_end_equals_batch_chain(spark, odd):
     from fareway.operators import cleaning
     from fareway.operators.messages import to_raw_rows
-    from fareway.plans import source
 
     open_cols = ["kafka_timestamp", "kafka_offset", "ingestion_time", "processed_at"]
     streamed = streams.end_to_end_trips(spark, odd)
-    published = source.publish_trips(spark, odd).select(
+    published = streams.publish_trips(spark, odd).select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(0).alias("partition"),
