@@ -1,10 +1,29 @@
-"""The record of a stream's micro-batches."""
+"""Streams that catch up with a long topic, and the record of their micro-batches."""
 
 from types import SimpleNamespace
 
+import pytest
+
+from fareway.plans import streams
+from fareway.sources import topic
+from fareway.sources.tables import read_table
 from fareway.streaming import ingest
 
 
+def test_a_long_topic_takes_few_micro_batches(spark, odd, tmp_path):
+    folder = str(tmp_path / "topic")
+    topic.load_snapshot(read_table(spark, odd, "trip_messages").limit(1000), folder, segment_rows=10)
+    assert 20 <= topic.catch_up_segments(spark, folder) <= 25
+    assert topic.catch_up_segments(spark, folder, least=50) == 50
+
+
+def test_a_micro_batch_stays_bounded(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic, "CATCH_UP_SEGMENTS", 12)
+    folder = str(tmp_path / "topic")
+    topic.load_snapshot(read_table(spark, odd, "trip_messages").limit(1000), folder, segment_rows=10)
+    assert topic.catch_up_segments(spark, folder) == 12
+
+
 def test_the_audit_starts_no_job_per_batch(spark, tmp_path):
     """A job for each record takes longer than a small batch, so the audit would fall behind."""
     audit = ingest.BatchAudit(spark, str(tmp_path / "audit"))
@@ -18,3 +37,13 @@ def test_the_audit_starts_no_job_per_batch(spark, tmp_path):
         spark.sparkContext._jsc.clearJobGroup()
     found = audit.records(query).selectExpr("batch_id", "input_rows", "unix_millis(batch_time) AS at").collect()
     assert sorted(map(tuple, found)) == [(0, 1000, 1767323045678), (2, 7, 1767323045678)]
+
+
+@pytest.mark.parametrize("rows", [1, 3])
+def test_preview_prints_a_few_whole_rows(spark, odd, tmp_path, capsys, rows):
+    folder = str(tmp_path / "topic")
+    topic.load_snapshot(read_table(spark, odd, "trip_messages").where("value IS NOT NULL").limit(40), folder)
+    source = topic.stream_topic(spark, folder, 1000)
+    ingest.start_preview(source, rows, streams.AVAILABLE_NOW, str(tmp_path / "checkpoint")).awaitTermination()
+    printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert len(printed) == 1 + rows and "raw_json" in printed[0]
