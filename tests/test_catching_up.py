@@ -7,7 +7,7 @@ import pytest
 from fareway.plans import streams
 from fareway.sources import topic
 from fareway.sources.tables import read_table
-from fareway.streaming import ingest
+from fareway.streaming import ingest, sql_loader
 
 
 def test_a_long_topic_takes_few_micro_batches(spark, odd, tmp_path):
@@ -47,3 +47,11 @@ def test_preview_prints_a_few_whole_rows(spark, odd, tmp_path, capsys, rows):
     ingest.start_preview(source, rows, streams.AVAILABLE_NOW, str(tmp_path / "checkpoint")).awaitTermination()
     printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
     assert len(printed) == 1 + rows and "raw_json" in printed[0]
+
+
+def test_known_trips_stay_off_the_driver(spark):
+    rows = spark.createDataFrame([(0, 5, 1), (0, 6, 2), (0, 7, 3)], "partition int, offset long, trip_id long")
+    there = spark.sql("SELECT trip_id, struct(part AS partition, off AS offset) AS _at FROM VALUES (1L, 0, 9L), (2L, 0, 1L) AS t(trip_id, part, off)")
+    new = sql_loader._not_there(rows, there, ["trip_id"])
+    assert sorted(r.trip_id for r in new.collect()) == [1, 3]
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
