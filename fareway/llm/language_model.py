@@ -3,6 +3,7 @@
 Every word is a context with a restaurant of its own in a hierarchical Pitman-Yor
 model: its customers are the words seen after it.  All of them share a parent, the
 word restaurant, whose base is uniform over the words seen and one unknown word.
+The seating is sampled, and each restaurant's probabilities are averaged over samples.
 
 Pairs of words are counted, seated and looked up in distributed tables that grow
 with the corpus.  The driver holds a fixed number of frequent words and pairs, which
@@ -22,12 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareway.llm.frames import highest, numbered, often, settled, text_slices
-from fareway.llm.pitman_yor import DISCOUNT, STRENGTH, seat
+from fareway.llm.pitman_yor import DISCOUNT, STRENGTH, seat, uniform
 from fareway.session import fresh_dir
 
 SHARED_WORDS = 200_000
 SHARED_PAIRS = 200_000
 SLICE_BYTES = 8 << 20
+#: Independent samples of the seating, whose probabilities are averaged, and how often each is drawn anew.
+CHAINS = 4
+SWEEPS = 2
 END = b""
 #: Stands for the second word where a record is about one word alone.
 ALONE = -1
@@ -89,51 +93,84 @@ def count_pairs(rows: DataFrame, index: dict[bytes, int]) -> DataFrame:
     return found.groupBy("context", "word").agg(F.sum("uses").alias("uses"))
 
 
-def word_level(pairs: DataFrame) -> tuple[DataFrame, float]:
+def each(name: str) -> list[str]:
+    """The columns that hold a value for each chain of samples."""
+    return [f"{name}{k}" for k in range(CHAINS)]
+
+
+def mean(name: str) -> Column:
+    return sum(map(F.col, each(name)), F.lit(0.0)) / CHAINS
+
+
+def word_level(pairs: DataFrame, sweep: int) -> tuple[DataFrame, float]:
     """Each known word in the word restaurant and as a context, and an unknown word's probability.
 
-    The table has `id`, `uses`, `parent` (the word's probability in the word
-    restaurant) and `spare` (the weight its own restaurant gives to the parent).
+    `pairs` has the tables of each chain, whose word restaurant is seated anew.  The
+    result has `id`, `uses` and for each chain `parent` (the word's probability in the
+    word restaurant) and `spare` (the weight its own restaurant gives to the parent).
     """
-    roles = "inline(array(struct(word AS id, uses, tables AS customers, 0D AS opened), struct(context AS id, 0L AS uses, 0D AS customers, tables AS opened)))"
-    sums = [F.sum(c).alias(c) for c in ("uses", "customers", "opened")]
+    tables, customers, opened = each("tables"), each("customers"), each("opened")
+
+    def role(side: str, uses: str, seen: list[str], empty: list[str]) -> str:
+        values = {t: s for t, s in zip(seen, tables)} | dict.fromkeys(empty, "0L")
+        return f"struct({side} AS id, {uses} AS uses, {', '.join(f'{values[c]} AS {c}' for c in customers + opened)})"
+
+    roles = f"inline(array({role('word', 'uses', customers, opened)}, {role('context', '0L', opened, customers)}))"
+    sums = [F.sum(c).alias(c) for c in ("uses", *customers, *opened)]
     words = stored(pairs.selectExpr(roles).groupBy("id").agg(*sums), "words")
-    types, customers = words.agg(F.count("*"), F.coalesce(F.sum("customers"), F.lit(0.0))).first()
-    opening = np.array((STRENGTH + DISCOUNT * types) / (types + 1))
+    types, *seated = words.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in customers)).first()
+    opening = (STRENGTH + DISCOUNT * types) / (types + 1)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("tables", pa.array(seat(batch.column("customers").to_numpy(), opening)))
-
-    seated = words.mapInArrow(add, "id long, uses long, customers double, opened double, tables double")
-    tables = seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    unknown = (STRENGTH + DISCOUNT * tables) / (types + 1)
-    parent = (F.col("customers") - DISCOUNT * F.col("tables") + unknown) / (STRENGTH + customers)
-    level = seated.select("id", "uses", parent.alias("parent"), (STRENGTH + DISCOUNT * F.col("opened")).alias("spare"))
-    return level, unknown / (STRENGTH + customers)
-
-
-def with_backing(pairs: DataFrame, level: DataFrame) -> DataFrame:
-    """Adds `backing`, the weight of a new table for each pair's word in its context.
+            ids = batch.column("id").to_numpy()
+            for k, name in enumerate(tables):
+                found = seat(batch.column(customers[k]).to_numpy(), np.array(opening), uniform(sweep, k, ids))
+                batch = batch.append_column(name, pa.array(found))
+            yield batch
+
+    found = words.mapInArrow(add, ", ".join(f"{c} long" for c in ("id", "uses", *customers, *opened, *tables)))
+    open_tables = found.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in tables)).first()
+    unknown = [(STRENGTH + DISCOUNT * t) / (types + 1) for t in open_tables]
+    parents = [
+        ((F.col(c) - DISCOUNT * F.col(t) + u) / (STRENGTH + n)).alias(p)
+        for c, t, u, n, p in zip(customers, tables, unknown, seated, each("parent"))
+    ]
+    spares = [(STRENGTH + DISCOUNT * F.col(o)).alias(s) for o, s in zip(opened, each("spare"))]
+    return found.select("id", "uses", *parents, *spares), sum(u / (STRENGTH + n) for u, n in zip(unknown, seated)) / CHAINS
+
+
+def with_values(pairs: DataFrame, level: DataFrame, spare: list[str], parent: list[str]) -> DataFrame:
+    """Adds the `spare` values of each pair's context and the `parent` values of its word.
 
     The values of frequent words are broadcast, so only rare ones are shuffled.
     """
-    for side, value in (("context", "spare"), ("word", "parent")):
-        values = level.select(F.col("id").alias(side), value)
+    for side, names in (("context", spare), ("word", parent)):
+        values = level.select(F.col("id").alias(side), *names)
         shared = F.col(side) < SHARED_WORDS + 1
         pairs = pairs.where(shared).join(F.broadcast(values.where(shared)), side).unionByName(pairs.where(~shared).join(values.where(~shared), side))
-    return pairs.withColumn("backing", F.col("spare") * F.col("parent")).drop("spare", "parent")
+    return pairs
+
+
+def with_backing(pairs: DataFrame, level: DataFrame) -> DataFrame:
+    """Adds `backing`, the weight of a new table for each pair's word in its context."""
+    return with_values(pairs, level, ["spare"], ["parent"]).withColumn("backing", F.col("spare") * F.col("parent")).drop("spare", "parent")
 
 
-def seat_pairs(pairs: DataFrame) -> DataFrame:
-    """Pairs with the `tables` of their word in the restaurant of their context."""
+def seat_pairs(pairs: DataFrame, level: DataFrame, sweep: int) -> DataFrame:
+    """Pairs with the `tables` of their word in the restaurant of their context, drawn anew for each chain."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tables = seat(batch.column("uses").to_numpy(), batch.column("backing").to_numpy())
-            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in ("context", "word", "uses")} | {"tables": pa.array(tables)})
+            context, word, uses = (batch.column(c).to_numpy() for c in ("context", "word", "uses"))
+            found = {"context": context, "word": word, "uses": uses}
+            for k, name in enumerate(each("tables")):
+                backing = batch.column(f"spare{k}").to_numpy() * batch.column(f"parent{k}").to_numpy()
+                found[name] = seat(uses, backing, uniform(sweep, k, context, word))
+            yield pa.RecordBatch.from_pydict({c: pa.array(v) for c, v in found.items()})
 
-    return pairs.mapInArrow(add, "context long, word long, uses long, tables double")
+    valued = with_values(pairs.select("context", "word", "uses"), level, each("spare"), each("parent"))
+    return valued.mapInArrow(add, ", ".join(f"{c} long" for c in ("context", "word", "uses", *each("tables"))))
 
 
 def score_texts(docs: DataFrame, training: Column | None = None) -> DataFrame:
@@ -153,13 +190,17 @@ def score_texts(docs: DataFrame, training: Column | None = None) -> DataFrame:
     for word in frequent:
         index.setdefault(bytes(word), len(index))
 
-    # A word seen once after another has one table there; the others are seated with a first word level.
+    # A word seen once after another has one table there.  All others start with one, too, and
+    # are then drawn anew in turn with the word restaurants.
     pairs = stored(count_pairs(lessons, index), "pairs")
-    first_level, _ = word_level(pairs.withColumn("tables", F.lit(1.0)))
-    repeated = stored(seat_pairs(with_backing(pairs.where("uses > 1"), first_level)), "seated")
-    seated = pairs.where("uses = 1").withColumn("tables", F.lit(1.0)).unionByName(repeated)
-    second_level, unknown = word_level(seated)
-    level = stored(second_level, "level")
+    one_table = [F.lit(1).cast("long").alias(t) for t in each("tables")]
+    single, several = (pairs.where(c).select("*", *one_table) for c in ("uses = 1", "uses > 1"))
+    for sweep in range(SWEEPS):
+        level, _ = word_level(single.unionByName(several), sweep)
+        several = stored(seat_pairs(several, level, sweep), "seated")
+    level, unknown = word_level(single.unionByName(several), SWEEPS)
+    level = stored(level.select("id", "uses", mean("parent").alias("parent"), mean("spare").alias("spare")), "level")
+    single, repeated = (x.select("context", "word", "uses", mean("tables").alias("tables")) for x in (single, several))
     total, types = level.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
 
     # A text's score is what each word has as a context and in the word restaurant, and what each pair seen adds.
@@ -204,7 +245,7 @@ def score_texts(docs: DataFrame, training: Column | None = None) -> DataFrame:
 
     summed = rows.mapInArrow(add_up, "row long, doc_id long, n_tokens long, known long, base double, score double")
     left = rows.select("row", "text").mapInArrow(leave, "row long, context long, word long")
-    values = with_backing(seated, level).select("context", "word", gain.alias("score"), F.lit(0.0).alias("base"), F.lit(0).alias("known"))
+    values = with_backing(single.unionByName(repeated), level).select("context", "word", gain.alias("score"), F.lit(0.0).alias("base"), F.lit(0).alias("known"))
     joined = left.join(values.unionByName(valued.where(F.col("context") >= len(index))), ["context", "word"], "left")
     unseen = F.col("word") == ALONE
 
