@@ -55,3 +55,25 @@ def test_known_trips_stay_off_the_driver(spark):
     new = sql_loader._not_there(rows, there, ["trip_id"])
     assert sorted(r.trip_id for r in new.collect()) == [1, 3]
     assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("query", ["ingest_trips", "ingest_audit"])
+def test_small_batches_run_uncompiled_and_settings_are_undone(spark, odd, monkeypatch, query):
+    started, start = [], ingest.start_ingest
+    monkeypatch.setattr(ingest, "start_ingest", lambda *a, **k: started.append(start(*a, **k)) or started[-1])
+    before = dict(spark.conf.getAll)
+    getattr(streams, query)(spark, odd)
+    plan = started[-1]._jsq.explainInternal(False)
+    assert "Project" in plan and "*(" not in plan
+    assert dict(spark.conf.getAll) == before
+
+
+def test_settings_for_small_batches_leave_those_already_made(spark, tmp_path):
+    key = "spark.sql.codegen.wholeStage"
+    spark.conf.set(key, "true")
+    try:
+        with ingest.small_batches(spark, str(tmp_path)):
+            assert spark.conf.get(key) == "true"
+        assert spark.conf.get(key, None) == "true"
+    finally:
+        spark.conf.unset(key)
