@@ -57,7 +57,7 @@ def test_known_trips_stay_off_the_driver(spark):
     assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", ["ingest_trips", "ingest_audit"])
+@pytest.mark.parametrize("query", ["ingest_trips", "resume_ingest", "ingest_audit"])
 def test_small_batches_run_uncompiled_and_settings_are_undone(spark, odd, monkeypatch, query):
     started, start = [], ingest.start_ingest
     monkeypatch.setattr(ingest, "start_ingest", lambda *a, **k: started.append(start(*a, **k)) or started[-1])
